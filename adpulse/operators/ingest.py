@@ -389,3 +389,5 @@ people_rows AS (
     FROM people_json
     WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
 )"""
+
+PARSE_AD_LOG_SQL = f"WITH {VALID_AD_LOG_CTE}\nSELECT ts, province, city, user_id, ad_id FROM ad_log"

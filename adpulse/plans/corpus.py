@@ -91,3 +91,5 @@ SELECT path,
             + CASE WHEN length(content) > 0 AND NOT suffix(content, chr(10)) THEN 1 ELSE 0 END AS BIGINT) AS n_lines,
        CAST(length(content) AS BIGINT) AS n_chars, CAST(octet_length(encode(content)) AS BIGINT) AS n_bytes
 FROM text_files"""
+
+STREAM_RUNNING_WORD_COUNT_SQL = WORD_COUNT_SQL

@@ -150,3 +150,14 @@ FROM products p LEFT JOIN clicks c ON c.product_id = p.product_id"""
 PRODUCTS_SORTED_BY_NAME_SQL = """
 SELECT row_number() OVER (ORDER BY product_name ASC NULLS LAST, product_id) AS position, product_id, product_name
 FROM product_info"""
+
+ZIP_PRODUCT_ORDERS_SQL = """WITH by_id AS (
+    SELECT row_number() OVER (ORDER BY product_id, product_name NULLS LAST) AS position, product_id, product_name
+    FROM product_info
+), by_name AS (
+    SELECT row_number() OVER (ORDER BY product_name NULLS LAST, product_id) AS position, product_id, product_name
+    FROM product_info
+)
+SELECT i.position, i.product_id AS by_id_product_id, i.product_name AS by_id_product_name,
+       n.product_id AS by_name_product_id, n.product_name AS by_name_product_name
+FROM by_id i JOIN by_name n ON n.position = i.position"""
