@@ -62,18 +62,33 @@ class Parsed:
     rejected: DataFrame
 
 
+# Up to 18 digits always fits in 64 bits, so a plain cast (no overflow handling) is safe and
+# fast; only 19-digit text needs the overflow-checking cast.
+_INT_SHORT = r"^[+-]?[0-9]{1,18}$"
+_INT_LONG = r"^[+-]?[0-9]{19}$"
+_LIST_SHORT = r"^[+-]?[0-9]{1,18}(,[+-]?[0-9]{1,18})*$"
+
+
 def int64(text: Column) -> Column:
     """A 64-bit integer from decimal text; NULL when the text is not one (or overflows)."""
-    return F.when(text.rlike(INT64), text.try_cast("bigint"))
+    return F.when(text.rlike(_INT_SHORT), text.cast("bigint")).when(text.rlike(_INT_LONG), text.try_cast("bigint"))
 
 
 def int_list(text: Column) -> Column:
-    """A list of 64-bit integers from ``a,b,c`` text; NULL for the text ``null`` or bad input."""
-    return F.when(text.rlike(INT_LIST) & (text != "null"), F.transform(F.split(text, ",", -1), lambda x: x.try_cast("bigint")))
+    """A list of 64-bit integers from ``a,b,c`` text; NULL for the text ``null`` or bad input.
+
+    A plain array cast (no lambda), so the expression stays inside whole-stage code generation.
+    An element that overflows 64 bits becomes NULL, which the parsers reject.
+    """
+    items = F.split(text, ",", -1)
+    return F.when(text.rlike(_LIST_SHORT), items.cast("array<bigint>")).when(
+        text.rlike(INT_LIST) & (text != "null"), items.try_cast("array<bigint>")
+    )
 
 
-def _list_ok(text: Column, parsed: Column) -> Column:
-    return text.rlike(INT_LIST) & ((text == "null") | ~F.exists(parsed, lambda x: x.isNull()))
+def _no_overflow(parsed: Column, short: Column) -> Column:
+    """A parsed list is complete: short elements cannot overflow; long ones are checked."""
+    return parsed.isNotNull() & (short | (F.size(F.array_compact(parsed)) == F.size(parsed)))
 
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -88,51 +103,68 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
 # ---------------------------------------------------------------------------------------------
 
 
+def _emit_where(df: DataFrame, ok: Column, *cols: str | Column) -> DataFrame:
+    """Rows of ``df`` where ``ok`` holds, projected to ``cols``.
+
+    Emitted through a 0-or-1-element ``inline`` generator instead of a filter: a filter would be
+    pushed below the projection that computed the parsed columns, with every parsing
+    expression copied into it, so each line would be parsed twice. The generator keeps the
+    parse in one code-generated projection that is evaluated once per line.
+    """
+    keep = F.when(ok, F.lit(1)).otherwise(F.lit(0))
+    return df.select(F.inline(F.slice(F.array(F.struct(*cols)), F.lit(1), keep)))
+
+
 def parse_action_lines(raw: DataFrame) -> Parsed:
     """Parse ``value`` lines of the user action log (13 fields separated by '_').
 
     Valid rows carry the typed columns of :data:`ACTION_COLUMNS` plus ``line``, the original text,
     used to break ties in session order. Rejected rows carry ``line`` and ``reason``.
     """
-    line = F.col("value")
-    body = strip_final_cr(line)
-    f = F.split(body, "_", -1)
+    split = raw.select(F.col("value").alias("line"), F.split(strip_final_cr(F.col("value")), "_", -1).alias("_f"))
+    f = F.col("_f")
 
     def field(i: int) -> Column:
         return F.get(f, i)
 
     date_txt, time_txt = field(0), field(4)
-    the_date = F.when(date_txt.rlike(DATE), F.try_to_date(date_txt, "yyyy-MM-dd"))
-    the_time = F.when(time_txt.rlike(DATE_TIME), parse_utc_timestamp(time_txt))
-    ids = {name: int64(field(i)) for name, i in [("user_id", 1), ("page_id", 3), ("click_category_id", 6), ("click_product_id", 7), ("city_id", 12)]}
-    lists = {name: int_list(field(i)) for name, i in [("order_category_ids", 8), ("order_product_ids", 9), ("pay_category_ids", 10), ("pay_product_ids", 11)]}
-    list_text = {"order_category_ids": field(8), "order_product_ids": field(9), "pay_category_ids": field(10), "pay_product_ids": field(11)}
-
-    checks = [("field_count", F.size(f) == 13), ("date", the_date.isNotNull()), ("time", the_time.isNotNull()), ("session_id", F.length(field(2)) > 0)]
-    checks += [(name, col.isNotNull()) for name, col in ids.items()]
-    checks += [(name, _list_ok(list_text[name], col)) for name, col in lists.items()]
-    reason = _first_failure(checks)
-
-    def no_sentinel(c: Column) -> Column:
-        return F.when(c != -1, c)
-
-    keyword = field(5)
-    parsed = raw.select(
-        line.alias("line"),
-        reason.alias("reason"),
-        the_date.alias("date"),
-        ids["user_id"].alias("user_id"),
+    ints = [("user_id", 1), ("page_id", 3), ("click_category_id", 6), ("click_product_id", 7), ("city_id", 12)]
+    lists = [("order_category_ids", 8), ("order_product_ids", 9), ("pay_category_ids", 10), ("pay_product_ids", 11)]
+    typed = split.select(
+        "line",
+        F.size(f).alias("_n"),
+        F.when(date_txt.rlike(DATE), F.try_to_date(date_txt, "yyyy-MM-dd")).alias("date"),
+        F.when(time_txt.rlike(DATE_TIME), parse_utc_timestamp(time_txt)).alias("action_time"),
         field(2).alias("session_id"),
-        ids["page_id"].alias("page_id"),
-        the_time.alias("action_time"),
-        F.when(keyword != "null", keyword).alias("search_keyword"),
-        no_sentinel(ids["click_category_id"]).alias("click_category_id"),
-        no_sentinel(ids["click_product_id"]).alias("click_product_id"),
-        *[lists[name].alias(name) for name in ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")],
-        ids["city_id"].alias("city_id"),
+        field(5).alias("_keyword"),
+        *[int64(field(i)).alias(name) for name, i in ints],
+        *[int_list(field(i)).alias(name) for name, i in lists],
+        *[(field(i) == "null").alias(f"_{name}_null") for name, i in lists],
+        *[field(i).rlike(_LIST_SHORT).alias(f"_{name}_short") for name, i in lists],
     )
-    valid = parsed.where(F.col("reason").isNull()).select(*ACTION_COLUMNS, "line")
-    rejected = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
+    c = F.col
+    checks = [
+        ("field_count", c("_n") == 13),
+        ("date", c("date").isNotNull()),
+        ("time", c("action_time").isNotNull()),
+        ("session_id", F.length(c("session_id")) > 0),
+        *[(name, c(name).isNotNull()) for name, _ in ints],
+        *[(name, c(f"_{name}_null") | _no_overflow(c(name), c(f"_{name}_short"))) for name, _ in lists],
+    ]
+    ok = None
+    for _, check in checks:
+        ok = check if ok is None else ok & check
+    ok = F.coalesce(ok, F.lit(False))
+
+    def no_sentinel(name: str) -> Column:
+        return F.when(c(name) != -1, c(name)).alias(name)
+
+    out = {name: c(name) for name in ACTION_COLUMNS}
+    out["search_keyword"] = F.when(c("_keyword") != "null", c("_keyword")).alias("search_keyword")
+    out["click_category_id"] = no_sentinel("click_category_id")
+    out["click_product_id"] = no_sentinel("click_product_id")
+    valid = _emit_where(typed, ok, *[out[name] for name in ACTION_COLUMNS], "line")
+    rejected = _emit_where(typed, ~ok, "line", _first_failure(checks).alias("reason"))
     return Parsed(valid, rejected)
 
 
