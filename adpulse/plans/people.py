@@ -18,9 +18,13 @@ from adpulse.operators.ingest import VALID_PEOPLE_CTE, load_people
 PEOPLE_VIEW = "people_rows"
 
 
-def truncated_mean(name: str) -> Column:
-    """Mean of the non-NULL values of column ``name``, truncated toward zero; NULL when none."""
-    return F.expr(f"sum(`{name}`) div nullif(count(`{name}`), 0)")
+def truncated_mean(ref: str) -> Column:
+    """Mean of the non-NULL values of ``ref`` truncated toward zero; NULL when there are none.
+
+    ``ref`` is a column reference, possibly a field of a struct (``person.age``), so the same
+    aggregate serves plain columns and whole records.
+    """
+    return F.expr(f"sum({ref}) div nullif(count({ref}), 0)")
 
 
 def _avg_age_of(ages: pd.Series) -> int | None:

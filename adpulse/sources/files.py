@@ -49,3 +49,15 @@ def read_sequence_file(spark: SparkSession, path: str, key: str, value: str, val
     """Read a sequence file of (Text, integer Writable) pairs back into a DataFrame."""
     rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text")
     return spark.createDataFrame(rdd, f"{key} string, {value} {value_type}")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line (column ``value``) of the text files of a file, folder or glob."""
+    return spark.read.text(path)
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One (path, content) row per text file of a file, folder or glob, each file read whole."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+

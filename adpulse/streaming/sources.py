@@ -56,3 +56,11 @@ def run_available(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of text lines (column ``value``) from files arriving under ``path``."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
