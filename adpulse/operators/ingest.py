@@ -229,8 +229,8 @@ def parse_click_records(records: DataFrame) -> Parsed:
         user.alias("user_id"),
         ad.alias("ad_id"),
     )
-    valid = parsed.where(F.col("reason").isNull()).select(*CLICK_COLUMNS)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
+    valid = _emit_where(parsed, F.col("reason").isNull(), *CLICK_COLUMNS)
+    rejected = _emit_where(parsed, F.col("reason").isNotNull(), "topic", "partition", "offset", "value", "reason")
     return Parsed(valid, rejected)
 
 
@@ -262,7 +262,10 @@ def parse_ad_log_lines(raw: DataFrame) -> Parsed:
         F.timestamp_millis(vals[0]).alias("ts"),
         *[v.alias(name) for name, v in zip(AD_LOG_COLUMNS[1:], vals[1:])],
     )
-    return Parsed(parsed.where(F.col("reason").isNull()).select(*AD_LOG_COLUMNS), parsed.where(F.col("reason").isNotNull()).select("line", "reason"))
+    return Parsed(
+        _emit_where(parsed, F.col("reason").isNull(), *AD_LOG_COLUMNS),
+        _emit_where(parsed, F.col("reason").isNotNull(), "line", "reason"),
+    )
 
 
 def parse_ad_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,8 +300,8 @@ def parse_people_lines(raw: DataFrame) -> Parsed:
         F.when(age_is_int, F.expr("try_variant_get(_doc, '$.age', 'bigint')")).alias("age"),
     )
     return Parsed(
-        parsed.where(F.col("reason").isNull()).select("username", "age"),
-        parsed.where(F.col("reason").isNotNull()).select("line", "reason"),
+        _emit_where(parsed, F.col("reason").isNull(), "username", "age"),
+        _emit_where(parsed, F.col("reason").isNotNull(), "line", "reason"),
     )
 
 

@@ -8,7 +8,10 @@ aggregate ``avg_age`` is registered as well for SQL users who call it by name on
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -17,6 +20,9 @@ from adpulse.operators.ingest import VALID_PEOPLE_CTE, load_people
 
 PEOPLE_VIEW = "people_rows"
 
+# The pandas aggregate runs in Python workers; ship it by value so executors need only pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def truncated_mean(ref: str) -> Column:
     """Mean of the non-NULL values of ``ref`` truncated toward zero; NULL when there are none.
