@@ -336,6 +336,42 @@ def stream_preview(
     return spark.read.parquet(f"{work_dir}/preview")
 
 
+def join_line_streams(
+    left: DataFrame,
+    right: DataFrame,
+    slice_length: str = "10 seconds",
+    delay: str = "1 minute",
+) -> DataFrame:
+    """Inner join of two (line, time) streams on equal lines within the same time slice.
+
+    Both inputs carry columns ``line`` and ``time``. Slices are tumbling windows of
+    ``slice_length``; watermarks of ``delay`` on both sides let Spark drop join state once a
+    slice can no longer match. Output: slice, line, left_time, right_time.
+    """
+    lw = left.select("line", F.col("time").alias("left_time")).withWatermark("left_time", delay)
+    rw = right.select(F.col("line").alias("right_line"), F.col("time").alias("right_time")).withWatermark("right_time", delay)
+    lw = lw.withColumn("slice", F.window("left_time", slice_length).start)
+    rw = rw.withColumn("right_slice", F.window("right_time", slice_length).start)
+    cond = (F.col("line") == F.col("right_line")) & (F.col("slice") == F.col("right_slice"))
+    return lw.join(rw, cond, "inner").select("slice", "line", "left_time", "right_time")
+
+
+JOINED_SCHEMA = "slice timestamp, line string, left_time timestamp, right_time timestamp"
+
+
+def run_line_join(spark: SparkSession, joined: DataFrame, work_dir: str) -> DataFrame:
+    """Append a joined stream to ``<work_dir>/joined`` until the inputs are drained; read it back."""
+    query = (
+        joined.writeStream.format("parquet")
+        .option("path", f"{work_dir}/joined")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    return spark.read.schema(JOINED_SCHEMA).parquet(f"{work_dir}/joined")
+
+
 def stream_join_lines(
     spark: SparkSession,
     tables_dir: str,
@@ -346,34 +382,18 @@ def stream_join_lines(
     """Join topic record texts and ad log lines that are equal, within the same time slice.
 
     The topic side is sliced by arrival time, the ad log by the epoch-millisecond time at the
-    head of each line. Both sides carry watermarks, so the join state is dropped once a slice
-    can no longer match.
+    head of each line.
     """
     work_dir = work_dir or new_work_dir(spark, "stream_join_lines")
     records = topic_stream(spark, click_topic_of(tables_dir))
-    left = records.select(
-        F.col("value").cast("string").alias("line"), F.col("timestamp").alias("left_time")
-    ).withWatermark("left_time", delay)
+    left = records.select(F.col("value").cast("string").alias("line"), F.col("timestamp").alias("time"))
     log = table_stream(spark, tables.table_glob(tables_dir, tables.AGENT_LOG), LINE_SCHEMA)
     head = F.get(F.split(F.col("value"), " ", -1), 0)
     right = log.select(
-        F.col("value").alias("right_line"),
-        F.timestamp_millis(F.when(head.rlike("^[0-9]+$"), head.try_cast("bigint"))).alias("right_time"),
-    ).where(F.col("right_time").isNotNull()).withWatermark("right_time", delay)
-    left = left.withColumn("slice", F.window("left_time", slice_length).start)
-    right = right.withColumn("right_slice", F.window("right_time", slice_length).start)
-    joined = left.join(
-        right, (F.col("line") == F.col("right_line")) & (F.col("slice") == F.col("right_slice")), "inner"
-    ).select("slice", "line", "left_time", "right_time")
-    query = (
-        joined.writeStream.format("parquet")
-        .option("path", f"{work_dir}/joined")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return spark.read.schema("slice timestamp, line string, left_time timestamp, right_time timestamp").parquet(f"{work_dir}/joined")
+        F.col("value").alias("line"),
+        F.timestamp_millis(F.when(head.rlike("^[0-9]{1,18}$"), head.cast("bigint"))).alias("time"),
+    ).where(F.col("time").isNotNull())
+    return run_line_join(spark, join_line_streams(left, right, slice_length, delay), work_dir)
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:
