@@ -56,10 +56,16 @@ AD_LOG_COLUMNS = ["ts", "province", "city", "user_id", "ad_id"]
 
 @dataclass(frozen=True)
 class Parsed:
-    """Valid rows and rejected records of one parse."""
+    """Valid rows and rejected records of one parse.
+
+    ``labeled`` (when given) holds every record once with ``status`` ('valid' / 'rejected'),
+    the typed columns (NULL for rejected records), ``line`` and ``reason``: one projection that
+    an ingestion job can write in a single pass.
+    """
 
     valid: DataFrame
     rejected: DataFrame
+    labeled: DataFrame | None = None
 
 
 # Up to 18 digits always fits in 64 bits, so a plain cast (no overflow handling) is safe and
@@ -163,9 +169,16 @@ def parse_action_lines(raw: DataFrame) -> Parsed:
     out["search_keyword"] = F.when(c("_keyword") != "null", c("_keyword")).alias("search_keyword")
     out["click_category_id"] = no_sentinel("click_category_id")
     out["click_product_id"] = no_sentinel("click_product_id")
+    reason = _first_failure(checks)
     valid = _emit_where(typed, ok, *[out[name] for name in ACTION_COLUMNS], "line")
-    rejected = _emit_where(typed, ~ok, "line", _first_failure(checks).alias("reason"))
-    return Parsed(valid, rejected)
+    rejected = _emit_where(typed, ~ok, "line", reason.alias("reason"))
+    labeled = typed.select(
+        *[F.when(ok, out[name]).alias(name) for name in ACTION_COLUMNS],
+        "line",
+        reason.alias("reason"),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    return Parsed(valid, rejected, labeled)
 
 
 def user_actions(spark: SparkSession, tables_dir: str) -> Parsed:
@@ -312,7 +325,7 @@ def load_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------------------------
 # The same parses stated in DuckDB SQL, as common table expressions over the raw tables.
-# Queries' reference SQL starts with ``WITH <cte>, ...``; the test suite runs it in DuckDB.
+# Queries' expected-result SQL starts with ``WITH <cte>, ...``; the test suite runs it in DuckDB.
 # ---------------------------------------------------------------------------------------------
 
 _SQL_INT = "[+-]?[0-9]+"

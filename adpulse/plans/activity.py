@@ -54,11 +54,7 @@ def ingest_user_actions(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out_dir = out_dir or new_work_dir(spark, "ingest_user_actions")
     raw = tables.read_table(spark, tables_dir, tables.USER_VISIT_ACTION)
-    parsed = parse_action_lines(raw)
-    both = parsed.valid.select(*ACTION_COLUMNS, F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"), F.lit("valid").alias("status"))
-    bad = parsed.rejected.select(*[F.lit(None).alias(c) for c in ACTION_COLUMNS], "line", "reason", F.lit("rejected").alias("status"))
-    bad = bad.select(*[F.col(c).cast(both.schema[c].dataType) for c in both.columns])
-    rows = both.unionByName(bad)
+    rows = parse_action_lines(raw).labeled
     obs = Observation("action_log_metrics")
     valid = F.col("status") == "valid"
     kind = action_kind()
@@ -100,11 +96,11 @@ def daily_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def action_skew_by_user(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` users with most valid lines, with their share of all valid lines.
 
-    The total is a scalar subquery, so the per-user counts never meet in one task.
+    The total is a scalar subquery over the per-user counts, so the per-user rows never meet in
+    one task and the subquery reuses the same shuffle instead of parsing the log again.
     """
-    a = valid_actions(spark, tables_dir)
-    per_user = a.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = a.select(F.count(F.lit(1))).scalar()
+    per_user = valid_actions(spark, tables_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = per_user.select(F.sum("n_rows")).scalar()
     ranked = top_k(per_user, [F.col("n_rows").desc(), F.col("user_id").asc()], n)
     return ranked.select("user_id", "n_rows", (F.col("n_rows") / total).alias("share"), F.col("rn").cast("int"))
 

@@ -178,7 +178,7 @@ def route_clicks_by_area_rule(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------------------------
 
 TOP_ADS_PER_PROVINCE_SQL = f"""WITH {VALID_AD_LOG_CTE},

@@ -427,7 +427,7 @@ def publish_ad_clicks(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final tables of the jobs above
+# Expected results as DuckDB SQL for the final tables of the jobs above
 # ---------------------------------------------------------------------------------------------
 
 AD_BLACKLIST_SQL = f"""WITH {VALID_CLICKS_CTE},

@@ -1,5 +1,5 @@
 """Queries whose result is random, approximate or open: checked by bounds, brute force and
-made-up inputs rather than by reference SQL."""
+made-up inputs rather than by expected-result SQL."""
 
 import math
 import os
