@@ -172,7 +172,9 @@ def route_clicks_by_area_rule(spark: SparkSession, tables_dir: str, out_dir: str
     """Write clicks into one folder per route, then report each route's row count from the folders."""
     out_dir = out_dir or new_work_dir(spark, "route_clicks_by_area_rule")
     clicks = parse_ad_clicks(spark, tables_dir).withColumn("route", route_of(F.col("area")))
-    clicks.repartition("route").write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    # Each task writes its rows into the route folders; no shuffle by route, whose catch-all
+    # route would otherwise land in a single task.
+    clicks.write.mode("overwrite").partitionBy("route").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     return written.groupBy(F.col("route").cast("int").alias("route")).agg(F.count(F.lit(1)).alias("n_rows"))
 

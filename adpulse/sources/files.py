@@ -10,12 +10,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` as Parquet with one sub-folder per ``partition_col`` value.
 
     Dynamic partition overwrite replaces only the partitions present in ``df`` and leaves the
-    other sub-folders untouched, so re-running one day rewrites that day alone. Rows are first
-    clustered by the partition value so each task writes few files per partition.
+    other sub-folders untouched, so re-running one day rewrites that day alone. Every task
+    writes its own rows into the matching sub-folders; there is deliberately no shuffle by the
+    partition value, which would send a whole day to a single task.
     """
     (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

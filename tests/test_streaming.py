@@ -151,3 +151,18 @@ def test_ban_accumulates_across_batches(spark):
 
 def test_big_batch_count_is_not_stored_but_others_are(spark):
     assert _run_ban(spark, [[(7, 1, 30), (7, 2, 4)]]) == ({"7"}, {("7", "2"): 4})
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (ad_jobs.ad_click_trend, ad_jobs.AD_CLICK_TREND_SQL),
+        (ad_jobs.hourly_ad_clicks_by_area, ad_jobs.HOURLY_AD_CLICKS_BY_AREA_SQL),
+        (ad_jobs.stream_tumbling_line_count, ad_jobs.STREAM_TUMBLING_LINE_COUNT_SQL),
+    ],
+    ids=["trend", "hourly", "tumbling"],
+)
+def test_windowed_jobs_are_the_same_over_many_batches(spark, sf001, job, sql):
+    source = staged_topic(sf001, 6)
+    got = job(spark, sf001, source=source, max_files_per_trigger=1)
+    assert rows_of(got) == sql_rows(sf001, sql)
