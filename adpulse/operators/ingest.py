@@ -92,6 +92,16 @@ def int_list(text: Column) -> Column:
     )
 
 
+# Epoch milliseconds whose microseconds still fit in 64 bits; beyond this a timestamp would overflow.
+MAX_EPOCH_MS = 9_223_372_036_854_775
+
+
+def epoch_ms(text: Column) -> Column:
+    """Epoch milliseconds from decimal text; NULL when not an integer or out of timestamp range."""
+    ms = int64(text)
+    return F.when(F.abs(ms) <= MAX_EPOCH_MS, ms)
+
+
 def _no_overflow(parsed: Column, short: Column) -> Column:
     """A parsed list is complete: short elements cannot overflow; long ones are checked."""
     return parsed.isNotNull() & (short | (F.size(F.array_compact(parsed)) == F.size(parsed)))
@@ -104,11 +114,6 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return reason
 
 
-# ---------------------------------------------------------------------------------------------
-# User action log
-# ---------------------------------------------------------------------------------------------
-
-
 def _emit_where(df: DataFrame, ok: Column, *cols: str | Column) -> DataFrame:
     """Rows of ``df`` where ``ok`` holds, projected to ``cols``.
 
@@ -121,6 +126,11 @@ def _emit_where(df: DataFrame, ok: Column, *cols: str | Column) -> DataFrame:
     return df.select(F.inline(F.slice(F.array(F.struct(*cols)), F.lit(1), keep)))
 
 
+# ---------------------------------------------------------------------------------------------
+# User action log
+# ---------------------------------------------------------------------------------------------
+
+
 def parse_action_lines(raw: DataFrame) -> Parsed:
     """Parse ``value`` lines of the user action log (13 fields separated by '_').
 
@@ -214,7 +224,7 @@ def parse_click_records(records: DataFrame) -> Parsed:
     def field(i: int) -> Column:
         return F.get(f, i)
 
-    ts, user, ad = int64(field(0)), int64(field(3)), int64(field(4))
+    ts, user, ad = epoch_ms(field(0)), int64(field(3)), int64(field(4))
     area, city = field(1), field(2)
     reason = _first_failure(
         [
@@ -265,7 +275,7 @@ def parse_ad_log_lines(raw: DataFrame) -> Parsed:
     """Parse ``ts province city user ad`` lines (single spaces; trailing spaces are harmless)."""
     line = F.col("value")
     f = F.split(F.regexp_replace(line, " +$", ""), " ", -1)
-    vals = [int64(F.get(f, i)) for i in range(5)]
+    vals = [epoch_ms(F.get(f, 0))] + [int64(F.get(f, i)) for i in range(1, 5)]
     checks = [("field_count", (F.size(f) == 5) & (F.regexp_replace(line, " +$", "") != ""))]
     checks += [(name, v.isNotNull()) for name, v in zip(AD_LOG_COLUMNS, vals)]
     reason = _first_failure(checks)
@@ -409,7 +419,8 @@ clicks AS (
     SELECT topic, "partition", "offset", epoch_ms(ts) AS event_time, arrival,
         strftime(epoch_ms(ts), '%Y-%m-%d') AS dt, area, city, user_id, ad_id
     FROM clicks_typed
-    WHERE f IS NOT NULL AND len(f) = 5 AND ts IS NOT NULL AND length(area) > 0 AND length(city) > 0
+    WHERE f IS NOT NULL AND len(f) = 5 AND ts IS NOT NULL AND abs(ts) <= 9223372036854775
+      AND length(area) > 0 AND length(city) > 0
       AND user_id IS NOT NULL AND ad_id IS NOT NULL
 )"""
 
@@ -422,7 +433,8 @@ ad_log AS (
         {_sql_int('f[4]')} AS user_id, {_sql_int('f[5]')} AS ad_id
     FROM ad_log_split
     WHERE len(f) = 5 AND regexp_replace(line, ' +$', '') <> ''
-      AND {_sql_int('f[1]')} IS NOT NULL AND {_sql_int('f[2]')} IS NOT NULL AND {_sql_int('f[3]')} IS NOT NULL
+      AND {_sql_int('f[1]')} IS NOT NULL AND abs({_sql_int('f[1]')}) <= 9223372036854775
+      AND {_sql_int('f[2]')} IS NOT NULL AND {_sql_int('f[3]')} IS NOT NULL
       AND {_sql_int('f[4]')} IS NOT NULL AND {_sql_int('f[5]')} IS NOT NULL
 )"""
 

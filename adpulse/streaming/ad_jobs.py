@@ -124,6 +124,24 @@ def ad_blacklist_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     return VersionedTable(f"{work_dir}/user_ad_count", USER_AD_KEYS, ["count"], USER_AD_SCHEMA).read(spark)
 
 
+def ad_blacklist_stored_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    threshold: int = BAN_THRESHOLD,
+) -> DataFrame:
+    """Run the blacklist job over the topic; return its stored (day, user, ad) counts.
+
+    The second output of the job beside the blacklist. Unlike the blacklist, stored counts
+    depend on where micro-batches start and end (a ban stops later additions).
+    """
+    work_dir = work_dir or new_work_dir(spark, "ad_blacklist")
+    ad_blacklist(spark, tables_dir, work_dir, source, max_files_per_trigger, threshold)
+    return ad_blacklist_counts(spark, work_dir)
+
+
 # ---------------------------------------------------------------------------------------------
 # Running daily totals per area, city and ad
 # ---------------------------------------------------------------------------------------------
@@ -437,6 +455,17 @@ UNION
 SELECT f.userid FROM fresh f LEFT JOIN user_ad_count s ON s.dt = f.dt AND s.userid = f.userid AND s.adid = f.adid
 WHERE coalesce(s."count", 0) + f.n >= 30"""
 
+# Stored counts when the whole topic arrives as one micro-batch.
+AD_BLACKLIST_STORED_COUNTS_SQL = f"""WITH {VALID_CLICKS_CTE},
+fresh AS (
+    SELECT dt, CAST(user_id AS VARCHAR) AS userid, CAST(ad_id AS VARCHAR) AS adid, count(*) AS n
+    FROM clicks WHERE CAST(user_id AS VARCHAR) NOT IN (SELECT userid FROM black_list) GROUP BY ALL
+)
+SELECT coalesce(f.dt, s.dt) AS dt, coalesce(f.userid, s.userid) AS userid, coalesce(f.adid, s.adid) AS adid,
+       CASE WHEN f.n < 30 THEN coalesce(s."count", 0) + f.n ELSE s."count" END AS "count"
+FROM fresh f FULL OUTER JOIN user_ad_count s ON s.dt = f.dt AND s.userid = f.userid AND s.adid = f.adid
+WHERE f.n IS NULL OR f.n < 30 OR s."count" IS NOT NULL"""
+
 AD_DAILY_COUNTS_SQL = f"""WITH {VALID_CLICKS_CTE},
 fresh AS (SELECT dt, area, city, CAST(ad_id AS VARCHAR) AS adid, count(*) AS n FROM clicks GROUP BY ALL)
 SELECT coalesce(f.dt, s.dt) AS dt, coalesce(f.area, s.area) AS area, coalesce(f.city, s.city) AS city,

@@ -15,6 +15,7 @@ from tests.conftest import assert_same, rows_of, sql_rows
 
 CASES = [
     (ad_jobs.ad_blacklist, ad_jobs.AD_BLACKLIST_SQL),
+    (ad_jobs.ad_blacklist_stored_counts, ad_jobs.AD_BLACKLIST_STORED_COUNTS_SQL),
     (ad_jobs.ad_daily_counts, ad_jobs.AD_DAILY_COUNTS_SQL),
     (ad_jobs.ad_stream_drain, ad_jobs.AD_DAILY_COUNTS_SQL),
     (ad_jobs.ad_click_trend, ad_jobs.AD_CLICK_TREND_SQL),
