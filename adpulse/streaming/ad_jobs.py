@@ -92,6 +92,7 @@ def start_ad_blacklist(
     spark = clicks.sparkSession
     if not black.is_initialized(spark):
         black.initialize(prior_black.select("userid", F.lit(True).alias("listed")))
+    if not counts.is_initialized(spark):
         counts.initialize(prior_counts.select(*USER_AD_KEYS, "count"))
     keyed = clicks.select("dt", F.col("user_id").cast("string").alias("userid"), F.col("ad_id").cast("string").alias("adid"))
     query = _start(keyed, work_dir, partial(_blacklist_batch, black, counts, threshold), trigger=trigger)
