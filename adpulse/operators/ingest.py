@@ -126,6 +126,17 @@ def _emit_where(df: DataFrame, ok: Column, *cols: str | Column) -> DataFrame:
     return df.select(F.inline(F.slice(F.array(F.struct(*cols)), F.lit(1), keep)))
 
 
+def _labeled(df: DataFrame, valid_cols: list[str], reject_cols: list[str]) -> DataFrame:
+    """Every record once: ``status``, the valid columns (NULL when rejected) and the reject
+    columns (the raw record and ``reason``); ``df`` carries ``reason``, NULL when valid."""
+    ok = F.col("reason").isNull()
+    return df.select(
+        *[F.when(ok, F.col(c)).alias(c) for c in valid_cols],
+        *reject_cols,
+        F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # User action log
 # ---------------------------------------------------------------------------------------------
@@ -288,6 +299,7 @@ def parse_ad_log_lines(raw: DataFrame) -> Parsed:
     return Parsed(
         _emit_where(parsed, F.col("reason").isNull(), *AD_LOG_COLUMNS),
         _emit_where(parsed, F.col("reason").isNotNull(), "line", "reason"),
+        _labeled(parsed, AD_LOG_COLUMNS, ["line", "reason"]),
     )
 
 
@@ -325,6 +337,7 @@ def parse_people_lines(raw: DataFrame) -> Parsed:
     return Parsed(
         _emit_where(parsed, F.col("reason").isNull(), "username", "age"),
         _emit_where(parsed, F.col("reason").isNotNull(), "line", "reason"),
+        _labeled(parsed, ["username", "age"], ["line", "reason"]),
     )
 
 

@@ -27,6 +27,18 @@ from adpulse.sources import tables
 LATENESS_MS = 10 * 60 * 1000
 
 
+def ingest_ad_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the ad log in one pass into a table of valid rows and a quarantine of invalid
+    lines with their reason; return the valid rows as written."""
+    from adpulse.operators.ingest import AD_LOG_COLUMNS, parse_ad_log_lines
+    from adpulse.sources.files import write_with_quarantine
+
+    out_dir = out_dir or new_work_dir(spark, "ingest_ad_log")
+    parsed = parse_ad_log_lines(tables.read_table(spark, tables_dir, tables.AGENT_LOG))
+    valid_path, _ = write_with_quarantine(parsed.labeled, out_dir)
+    return spark.read.parquet(valid_path).select(*AD_LOG_COLUMNS)
+
+
 def top_ads_per_province(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Per province of the ad log, the ``n`` ads with most clicks (ties by ad id)."""
     counts = parse_ad_log(spark, tables_dir).groupBy("province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))

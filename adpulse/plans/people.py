@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adpulse.operators.ingest import VALID_PEOPLE_CTE, load_people
+from adpulse.operators.ingest import VALID_PEOPLE_CTE, load_people, parse_people_lines
+from adpulse.session import new_work_dir
+from adpulse.sources import tables
+from adpulse.sources.files import write_with_quarantine
 
 PEOPLE_VIEW = "people_rows"
 
@@ -56,6 +59,15 @@ def _people_view(spark: SparkSession, tables_dir: str) -> str:
     return PEOPLE_VIEW
 
 
+def ingest_people(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the fixed people schema in one pass, writing valid rows and a quarantine of lines
+    that are not JSON objects; return the valid rows as written."""
+    out_dir = out_dir or new_work_dir(spark, "ingest_people")
+    parsed = parse_people_lines(tables.read_table(spark, tables_dir, tables.PEOPLE))
+    valid_path, _ = write_with_quarantine(parsed.labeled, out_dir)
+    return spark.read.schema("username string, age bigint").parquet(valid_path)
+
+
 def people_over_age(spark: SparkSession, tables_dir: str, min_age: int = 100) -> DataFrame:
     """People whose age is over ``min_age`` (NULL ages never qualify)."""
     return load_people(spark, tables_dir).select("username", "age").where(F.col("age") > min_age)

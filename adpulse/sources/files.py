@@ -61,3 +61,11 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
+
+
+def write_with_quarantine(labeled: DataFrame, path: str) -> tuple[str, str]:
+    """Write labeled records (column ``status``) in one pass: valid rows to
+    ``<path>/status=valid`` and rejected records, with their reason, to ``<path>/status=rejected``.
+    Returns the two folders."""
+    labeled.write.mode("overwrite").partitionBy("status").parquet(path)
+    return f"{path}/status=valid", f"{path}/status=rejected"

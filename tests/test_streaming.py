@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from adpulse.operators import ingest
-from adpulse.plans import corpus, products
+from adpulse.plans import ads, corpus, people, products
 from adpulse.streaming import ad_jobs, word_jobs
 from adpulse.streaming.sources import run_available, topic_stream
 from tests.conftest import assert_same, rows_of, sql_rows
@@ -25,8 +25,10 @@ CASES = [
     (ad_jobs.publish_ad_clicks, ad_jobs.PUBLISH_AD_CLICKS_SQL),
     (ingest.parse_ad_clicks, ad_jobs.PARSE_AD_CLICKS_SQL),
     (ingest.parse_ad_log, ingest.PARSE_AD_LOG_SQL),
+    (ads.ingest_ad_log, ingest.PARSE_AD_LOG_SQL),
     (word_jobs.stream_running_word_count, corpus.STREAM_RUNNING_WORD_COUNT_SQL),
     (products.zip_product_orders, products.ZIP_PRODUCT_ORDERS_SQL),
+    (people.ingest_people, people.LOAD_PEOPLE_SQL),
 ]
 
 
@@ -167,3 +169,15 @@ def test_windowed_jobs_are_the_same_over_many_batches(spark, sf001, job, sql):
     source = staged_topic(sf001, 6)
     got = job(spark, sf001, source=source, max_files_per_trigger=1)
     assert rows_of(got) == sql_rows(sf001, sql)
+
+
+def test_quarantines_hold_every_rejected_line(spark, odd):
+    out = tempfile.mkdtemp(prefix="adpulse-people-")
+    people.ingest_people(spark, odd, out_dir=out)
+    total = spark.read.parquet(f"{odd}/people.parquet").count()
+    written = spark.read.parquet(out)
+    assert written.count() == total
+    assert written.where("status = 'rejected'").where("reason IS NULL OR line IS NULL").count() == 0
+    out = tempfile.mkdtemp(prefix="adpulse-adlog-")
+    ads.ingest_ad_log(spark, odd, out_dir=out)
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{odd}/agent_log.parquet").count()
