@@ -41,6 +41,13 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(corpus(spark, tables_dir))
 
 
+def count_words_in_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts of every text file of a corpus folder (or glob), each file read whole."""
+    from adpulse.sources.files import read_whole_files
+
+    return count_words(read_whole_files(spark, path))
+
+
 def grep_lines(spark: SparkSession, tables_dir: str, query: str = "hello") -> DataFrame:
     """Lines containing ``query`` as a literal, case-sensitive substring, with file and line number."""
     return corpus_lines(corpus(spark, tables_dir)).where(F.col("line").contains(query))

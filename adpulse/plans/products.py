@@ -39,9 +39,16 @@ def area_top_products_from(clicks: DataFrame, products: DataFrame, cities: DataF
     return ranked.select("area", "product_name", "click_count", "city_remark", F.col("rk").cast("int"))
 
 
-def area_top_products(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """Per area, the three most clicked product names, with the top two cities' click shares."""
-    product_view, city_view = register_dimensions(spark, tables_dir)
+def area_top_products(spark: SparkSession, tables_dir: str, n: int = 3, database: str | None = None) -> DataFrame:
+    """Per area, the three most clicked product names, with the top two cities' click shares.
+
+    The dimensions are read as catalog tables: ``<database>.product_info`` and
+    ``<database>.city_info`` when ``database`` is given, else views over the tables folder.
+    """
+    if database:
+        product_view, city_view = f"`{database}`.product_info", f"`{database}`.city_info"
+    else:
+        product_view, city_view = register_dimensions(spark, tables_dir)
     clicks = valid_actions(spark, tables_dir).where(F.col("click_product_id").isNotNull())
     return area_top_products_from(clicks, spark.table(product_view), spark.table(city_view), n)
 

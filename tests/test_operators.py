@@ -122,7 +122,7 @@ def test_corpus_round_trips_through_a_text_folder(spark, sf001):
             out.write(row.content)
     back = files.read_whole_files(spark, folder)
     assert sorted(r.content for r in back.collect()) == sorted(r.content for r in table.collect())
-    assert rows_of(corpus.count_words(back)) == rows_of(corpus.count_words(table))
+    assert rows_of(corpus.count_words_in_folder(spark, folder)) == rows_of(corpus.count_words(table))
     assert files.read_lines(spark, os.path.join(folder, "*")).count() > 0
 
 

@@ -69,3 +69,10 @@ def test_catalog_tables_read_back_and_rerun(spark, sf001):
     assert rows_of(storage.catalog_tables(spark, sf001, database="adpulse_t")) == first
     assert rows_of(spark.table("adpulse_t.user_visit_action")) == rows_of(parse_user_actions(spark, sf001))
     assert rows_of(spark.table("adpulse_t.city_info")) == rows_of(spark.read.parquet(f"{sf001}/city_info.parquet"))
+
+
+def test_area_report_reads_dimensions_from_a_catalog_database(spark, sf001):
+    from adpulse.plans import products
+
+    storage.catalog_tables(spark, sf001, database="adpulse_dims")
+    assert rows_of(products.area_top_products(spark, sf001, database="adpulse_dims")) == rows_of(products.area_top_products(spark, sf001))

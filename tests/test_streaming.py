@@ -181,3 +181,28 @@ def test_quarantines_hold_every_rejected_line(spark, odd):
     out = tempfile.mkdtemp(prefix="adpulse-adlog-")
     ads.ingest_ad_log(spark, odd, out_dir=out)
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{odd}/agent_log.parquet").count()
+
+
+def test_running_word_count_resumes_its_state_after_a_restart(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "text_files.parquet"))
+    folder = tempfile.mkdtemp(prefix="adpulse-arrivals-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    work = tempfile.mkdtemp(prefix="adpulse-work-")
+    word_jobs.stream_running_word_count(spark, sf001, work_dir=work, source=folder)
+    pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    got = word_jobs.stream_running_word_count(spark, sf001, work_dir=work, source=folder)
+    assert rows_of(got) == sql_rows(sf001, corpus.WORD_COUNT_SQL)
+
+
+def test_hourly_windows_resume_their_state_after_a_restart(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "ad_click_messages.parquet"))
+    table = table.take(pc.sort_indices(table, [("timestamp", "ascending")]))
+    folder = tempfile.mkdtemp(prefix="adpulse-arrivals-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+    work = tempfile.mkdtemp(prefix="adpulse-work-")
+    ad_jobs.hourly_ad_clicks_by_area(spark, sf001, work_dir=work, source=folder)
+    pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+    got = ad_jobs.hourly_ad_clicks_by_area(spark, sf001, work_dir=work, source=folder)
+    assert rows_of(got) == sql_rows(sf001, ad_jobs.HOURLY_AD_CLICKS_BY_AREA_SQL)
