@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import strip_final_cr
-from adpulse.functions.timeutil import parse_utc_timestamp, utc_day_text
+from adpulse.functions.timeutil import utc_day_text
 from adpulse.sources import tables
 
 INT64 = r"^[+-]?[0-9]+$"
@@ -87,8 +87,10 @@ def int_list(text: Column) -> Column:
     An element that overflows 64 bits becomes NULL, which the parsers reject.
     """
     items = F.split(text, ",", -1)
-    return F.when(text.rlike(_LIST_SHORT), items.cast("array<bigint>")).when(
-        text.rlike(INT_LIST) & (text != "null"), items.try_cast("array<bigint>")
+    return (
+        F.when(text == "null", F.lit(None).cast("array<bigint>"))
+        .when(text.rlike(_LIST_SHORT), items.cast("array<bigint>"))
+        .when(text.rlike(INT_LIST), items.try_cast("array<bigint>"))
     )
 
 
@@ -160,14 +162,16 @@ def parse_action_lines(raw: DataFrame) -> Parsed:
     typed = split.select(
         "line",
         F.size(f).alias("_n"),
-        F.when(date_txt.rlike(DATE), F.try_to_date(date_txt, "yyyy-MM-dd")).alias("date"),
-        F.when(time_txt.rlike(DATE_TIME), parse_utc_timestamp(time_txt)).alias("action_time"),
+        # The shape is checked by the pattern; the non-throwing casts then reject impossible
+        # dates and times (a 30th of February) and read the wall clock as UTC.
+        F.when(date_txt.rlike(DATE), date_txt.try_cast("date")).alias("date"),
+        F.when(time_txt.rlike(DATE_TIME), F.concat(time_txt, F.lit("Z")).try_cast("timestamp")).alias("action_time"),
         field(2).alias("session_id"),
         field(5).alias("_keyword"),
         *[int64(field(i)).alias(name) for name, i in ints],
         *[int_list(field(i)).alias(name) for name, i in lists],
         *[(field(i) == "null").alias(f"_{name}_null") for name, i in lists],
-        *[field(i).rlike(_LIST_SHORT).alias(f"_{name}_short") for name, i in lists],
+        *[((field(i) == "null") | field(i).rlike(_LIST_SHORT)).alias(f"_{name}_short") for name, i in lists],
     )
     c = F.col
     checks = [
