@@ -1,0 +1,115 @@
+"""A streaming source that replays topic records stored as Parquet, by offset.
+
+Each micro-batch covers the records whose offset lies in ``(start, end]`` in every topic
+partition, so a partition is always consumed as a prefix, as from a broker. Offsets are released
+against a replay clock: ``offset_min + rate * (now - start_time)``. The clock depends only on the
+options and the wall time, never on reader state, so a restarted query continues from the offsets
+committed in its checkpoint and never sees the released range move backwards. Without a rate,
+every record is available at once.
+
+The driver side reads only Parquet footers (offset statistics per row group); executors read
+their row groups with an offset filter.
+"""
+
+from __future__ import annotations
+
+import sys
+import time
+from collections.abc import Iterator
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+# The reader runs in Python workers; ship it by value so executors need only pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TOPIC_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+FORMAT = "topic_replay"
+
+
+def _files(path: str) -> list[str]:
+    import pyarrow.dataset as ds
+
+    return sorted(ds.dataset(path, format="parquet").files)
+
+
+def _offset_range(files: list[str]) -> tuple[int, int]:
+    import pyarrow.parquet as pq
+
+    lows, highs = [], []
+    for f in files:
+        meta = pq.ParquetFile(f).metadata
+        column = meta.schema.to_arrow_schema().get_field_index("offset")
+        for g in range(meta.num_row_groups):
+            stats = meta.row_group(g).column(column).statistics
+            if stats is not None and stats.has_min_max:
+                lows.append(stats.min)
+                highs.append(stats.max)
+    return (min(lows), max(highs)) if lows else (0, -1)
+
+
+class _Range(InputPartition):
+    def __init__(self, file: str, start: int, end: int):
+        self.file, self.start, self.end = file, start, end
+
+
+class TopicReplayReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        opts = {str(k).lower(): v for k, v in options.items()}
+        self.path = opts["path"]
+        self.rate = float(opts.get("offsetspersecond", 0))
+        self.start_time = float(opts.get("starttime", time.time()))
+        self.files = _files(self.path)
+        self.low, self.high = _offset_range(self.files)
+
+    def initialOffset(self) -> dict:
+        return {"offset": self.low - 1}
+
+    def latestOffset(self) -> dict:
+        if self.rate <= 0:
+            return {"offset": self.high}
+        released = self.low - 1 + int(self.rate * max(0.0, time.time() - self.start_time))
+        return {"offset": min(self.high, released)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        if end["offset"] <= start["offset"]:
+            return []
+        return [_Range(f, start["offset"], end["offset"]) for f in self.files]
+
+    def read(self, partition: _Range) -> Iterator:
+        import pyarrow.dataset as ds
+
+        data = ds.dataset(partition.file, format="parquet")
+        wanted = (ds.field("offset") > partition.start) & (ds.field("offset") <= partition.end)
+        for batch in data.to_batches(columns=["topic", "partition", "offset", "timestamp", "key", "value"], filter=wanted):
+            yield batch
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class TopicReplaySource(DataSource):
+    """``spark.readStream.format("topic_replay").option("path", ...)``: topic records by offset."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return TOPIC_SCHEMA
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return TopicReplayReader(self.options)
+
+
+def replay_stream(spark: SparkSession, path: str, offsets_per_second: float = 0, start_time: float | None = None):
+    """A stream of the topic records under ``path``, released by offset at the given rate.
+
+    Keep ``start_time`` (epoch seconds) fixed across restarts of one query.
+    """
+    spark.dataSource.register(TopicReplaySource)
+    reader = spark.readStream.format(FORMAT).option("path", path).option("offsetsPerSecond", str(offsets_per_second))
+    if start_time is not None:
+        reader = reader.option("startTime", str(start_time))
+    return reader.load()
