@@ -142,20 +142,17 @@ def daily_clicks_both_sources(spark: SparkSession, tables_dir: str) -> DataFrame
 def user_ads_and_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user of either source: distinct ads clicked and their record count, beside distinct
     click categories on the site and their line count (empty arrays and 0 for a missing side)."""
-    ads = (
-        parse_ad_clicks(spark, tables_dir)
-        .groupBy("user_id", "ad_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("ad_id")).alias("ad_ids"), F.sum("n").alias("ad_clicks"))
+    # One aggregate per side: the distinct sets are merged partially inside every task (a set is
+    # bounded by the ad or category catalog), and both sides come out partitioned by user, which
+    # the full outer join reuses.
+    ads = parse_ad_clicks(spark, tables_dir).groupBy("user_id").agg(
+        F.array_sort(F.collect_set("ad_id")).alias("ad_ids"), F.count(F.lit(1)).alias("ad_clicks")
     )
     cats = (
         valid_actions(spark, tables_dir)
         .where(F.col("click_category_id").isNotNull())
-        .groupBy("user_id", "click_category_id")
-        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("click_category_id")).alias("category_ids"), F.sum("n").alias("category_clicks"))
+        .agg(F.array_sort(F.collect_set("click_category_id")).alias("category_ids"), F.count(F.lit(1)).alias("category_clicks"))
     )
     empty = F.array().cast("array<bigint>")
     joined = ads.join(cats, "user_id", "full_outer")

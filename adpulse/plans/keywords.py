@@ -22,9 +22,9 @@ def keyword_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keywords_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct keywords grouped by their first code point, sorted by code point, with line counts."""
-    per_keyword = keyword_frequency(spark, tables_dir)
-    return per_keyword.groupBy(F.substring("keyword", 1, 1).alias("initial")).agg(
-        F.sort_array(F.collect_list("keyword")).alias("keywords"), F.sum("n").alias("n_lines")
+    searches = _searches(spark, tables_dir)
+    return searches.groupBy(F.substring("search_keyword", 1, 1).alias("initial")).agg(
+        F.array_sort(F.collect_set("search_keyword")).alias("keywords"), F.count(F.lit(1)).alias("n_lines")
     )
 
 
