@@ -52,7 +52,10 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no copy of the tables with odd rows next to the scale factors")
+    return folder
 
 
 @pytest.fixture(scope="session")
