@@ -16,12 +16,3 @@ def utc_date(ts: Column) -> Column:
 def utc_day_text(ts: Column) -> Column:
     """The UTC date of a timestamp as ``yyyy-MM-dd`` text."""
     return utc_date(ts).cast("string")
-
-
-def parse_utc_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse wall-clock text as a UTC instant; NULL when it does not match ``pattern``."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

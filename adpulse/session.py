@@ -8,7 +8,6 @@ local runs) set ``spark.checkpoint.dir`` themselves when it is unset.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,15 +68,3 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/adpulse/rdd-checkpoints")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side code can use a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def makedirs_for(path: str) -> None:
-    """Create the parent folders of a local path (no-op for remote schemes)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
