@@ -19,7 +19,7 @@ from adpulse.operators.ingest import CLICK_COLUMNS, VALID_CLICKS_CTE, parse_clic
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
 from adpulse.streaming.sources import LINE_SCHEMA, click_topic_of, run_available, table_stream, topic_stream
-from adpulse.streaming.state import INITIAL_BATCH, VersionedTable
+from adpulse.streaming.state import VersionedTable
 
 BAN_THRESHOLD = 30
 USER_AD_KEYS = ["dt", "userid", "adid"]
@@ -150,7 +150,7 @@ def ad_blacklist_stored_counts(
 
 def _daily_counts_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
-    prior = spark.read.schema(f"{AREA_SCHEMA}, batch_id bigint").parquet(table.delta_path).where(F.col("batch_id") == INITIAL_BATCH).select(*AREA_KEYS, "count")
+    prior = table.read_initial(spark).select(*AREA_KEYS, "count")
     totals = batch.join(prior, AREA_KEYS, "left").select(
         *AREA_KEYS, (F.coalesce("count", F.lit(0)) + F.col("running")).alias("count")
     )

@@ -279,3 +279,20 @@ def test_offset_replay_resumes_after_a_stop(spark, sf001):
     resumed = resumed if isinstance(resumed, dict) else ast.literal_eval(resumed) if resumed.lstrip().startswith("{'") else json.loads(resumed)
     assert resumed["offset"] >= stopped_at
     assert_same(spark.read.parquet(f"{work}/clicks").select(*ingest.CLICK_COLUMNS), sf001, ad_jobs.PARSE_AD_CLICKS_SQL)
+
+
+def test_versioned_table_reads_through_snapshots(spark):
+    from adpulse.streaming.state import VersionedTable
+
+    table = VersionedTable(tempfile.mkdtemp(prefix="adpulse-state-"), ["k"], ["v"], "k string, v bigint", snapshot_every=2)
+    table.initialize(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v bigint"))
+    history = {"a": 1, "b": 1}
+    for batch in range(7):
+        key = "abc"[batch % 3]
+        table.write_batch(spark.createDataFrame([(key, batch * 10)], "k string, v bigint"), batch)
+        table.maybe_snapshot(spark, batch)
+        history[key] = batch * 10
+        seen = {r.k: r.v for r in table.read(spark, before=batch + 1).collect()}
+        assert seen == history
+    assert {r.k: r.v for r in table.read(spark).collect()} == history
+    assert {r.k: r.v for r in table.read(spark, before=3).collect()} == {"a": 0, "b": 10, "c": 20}
