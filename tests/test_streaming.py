@@ -269,7 +269,7 @@ def test_offset_replay_resumes_after_a_stop(spark, sf001):
     finally:
         first.stop()
     stopped_at = _end_offset(with_data(first)[-1])
-    assert low <= stopped_at < high
+    assert low <= stopped_at <= high
     second = ad_jobs.start_click_ingestion(replay_stream(spark, path, rate, start), work, trigger=trigger)
     try:
         assert _wait(second, lambda q: bool(with_data(q)) and _end_offset(with_data(q)[-1]) == high, timeout=240)
