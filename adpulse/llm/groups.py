@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.frames import sent, settled
@@ -48,12 +48,17 @@ def components(edges: DataFrame) -> DataFrame:
     return root.join(smallest, "at").select("id", "component")
 
 
-def linked_groups(keyed: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    keyed: DataFrame,
+    verified: Callable[[DataFrame], DataFrame],
+    near: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
+) -> DataFrame:
     """Components (id, component) of the links among items that share a key.
 
     ``keyed`` has (key, id): the ids of one key are candidates of one another. ``verified`` takes
-    distinct pairs (a, b) with a < b and returns those that are links. Items without a link have
-    no row.
+    distinct pairs (a, b) with a < b and returns those that are links. ``near`` says from two ids
+    alone whether they can be linked; an id may be a struct that holds more than a number for
+    this. Items without a link have no row.
 
     The components are those of all links within keys, but not all pairs are compared. First the
     ids of each key meet two leaders: the busiest id (with most candidates over all its keys) and
@@ -66,7 +71,7 @@ def linked_groups(keyed: DataFrame, verified: Callable[[DataFrame], DataFrame])
     leaders = shared.join(sent(busy), "id").groupBy("key")
     leaders = settled(leaders.agg(F.max(F.struct("busy", "id"))["id"].alias("busiest"), F.min("id").alias("least")))
     met = shared.join(sent(leaders), "key").select(F.col("id").alias("a"), F.explode(F.array("busiest", "least")).alias("b"))
-    links = settled(verified(_pairs(met)))
+    links = settled(verified(_pairs(met, near)))
     found = settled(components(links))
 
     at = F.coalesce("component", "id").alias("component")
@@ -77,12 +82,13 @@ def linked_groups(keyed: DataFrame, verified: Callable[[DataFrame], DataFrame])
     inside = settled(placed.join(sent(mixed), "key"))
     outside = inside.where("component != main").select("key", F.col("id").alias("b"), F.col("component").alias("other"))
     rest = inside.join(outside, "key").where("component != other").select(F.col("id").alias("a"), "b")
-    more = settled(verified(_pairs(rest)))
+    more = settled(verified(_pairs(rest, near)))
     return found if more.isEmpty() else components(links.union(more))
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    return settled(rows.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _pairs(rows: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+    rows = rows.where((F.col("a") != F.col("b")) & near(F.col("a"), F.col("b")))
+    return settled(rows.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def ends(pairs: DataFrame) -> DataFrame:
