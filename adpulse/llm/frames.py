@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from adpulse.session import ensure_rdd_checkpoint_dir
 
-#: Rows of a few numbers each that may be sent to every executor, about 30 MB.
-BROADCAST_ROWS = 500_000
+#: Rows of a few numbers each that may be sent to every executor, about 10 MB.
+BROADCAST_ROWS = 150_000
 
 
 def settled(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -33,6 +34,20 @@ _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _JOINT = re.compile(r" (?=\S)(?<=\S )")
 
 
+class _Pieces(dict):
+    """Ids of each piece with a space before it, remembered unless the piece is long."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(" " + piece)
+        if len(piece) < 64:
+            self[piece] = ids
+        return ids
+
+
 class ByteTokenizer:
     """Ids of texts under a byte-level BPE tokenizer file, as little-endian unsigned 32-bit bytes.
 
@@ -51,7 +66,7 @@ class ByteTokenizer:
             self._special = [t["content"] for t in json.load(f).get("added_tokens", [])]
         # Only special tokens without spaces stay whole when a text is cut at spaces.
         self._cut = not any(" " in t for t in self._special)
-        self._memo: dict[str, bytes] = {}
+        self._memo = _Pieces(self._new)
         self._memo_pieces = memo_pieces
 
     @staticmethod
@@ -80,7 +95,7 @@ class ByteTokenizer:
             ids = self._exact.encode(piece, add_special_tokens=False).ids
         else:
             ids = self._quick.encode_ordinary(piece)
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if not self._cut:
@@ -95,18 +110,8 @@ class ByteTokenizer:
                 end = joint.start() if joint else len(text)
             pieces = _JOINT.split(text[start:end])
             # All but the first piece of a slice have lost the space before them.
-            found = [memo.get(p) for p in pieces[1:]]
             out.append(self._new(pieces[0]))
-            for i, ids in enumerate(found):
-                if ids is None:
-                    p = pieces[i + 1]
-                    ids = memo.get(p)
-                    if ids is None:
-                        ids = self._new(" " + p)
-                        if len(p) < 64:
-                            memo[p] = ids
-                    found[i] = ids
-            out.extend(found)
+            out.extend(map(memo.__getitem__, pieces[1:]))
             start = end
         return b"".join(out)
 

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.frames import settled
+from adpulse.llm.frames import sent, settled
 
 # The functions below run in Python workers; ship them by value so executors need no package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -258,6 +258,9 @@ def without_repeats(
     packed = named.mapInArrow(_suffixes(window, depths, bins, group_of), "part int, known boolean, codes binary, docs binary")
     found = packed.groupBy("part").applyInArrow(_subtree, "id long, codes binary")
     by_doc = settled(found.groupBy("id").agg(F.collect_list("codes").alias("codes")))
-    marked = texts.join(by_doc.hint("shuffle_hash"), "id", "left")
+    # Texts without a repeat stay where they are, as long as the others' ids can be sent around.
+    ids = sent(by_doc.select("id"))
+    marked = texts.join(ids, "id", "left_semi").join(by_doc.hint("shuffle_hash"), "id", "left")
+    marked = marked.select("id", "text", "codes").union(texts.join(ids, "id", "left_anti").withColumn("codes", F.lit(None)))
     schema = "id long, n_words long, kept_text string, starts array<long>, ends array<long>"
     return marked.select("id", "text", "codes").mapInArrow(_kept(window), schema).withColumnRenamed("id", id_col)
