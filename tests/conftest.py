@@ -11,6 +11,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark import SparkConf
 
 from adpulse.session import build_session
 
@@ -38,10 +39,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    if not SparkConf().get("spark.checkpoint.dir"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="adpulse-test-")
     session = build_session("adpulse-tests", master="local[8]", extra_conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adpulse-test-"))
     yield session
 
 
