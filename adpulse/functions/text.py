@@ -31,7 +31,7 @@ def split_words(line: Column) -> Column:
     empty token, a line of only spaces gives none, leading or doubled spaces give empty tokens.
     Tabs, punctuation and case are part of tokens.
     """
-    body = F.regexp_replace(line, " +$", "")
+    body = F.regexp_replace(line, r" +\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(body == "", F.array().cast("array<string>"))

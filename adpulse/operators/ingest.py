@@ -17,10 +17,11 @@ from adpulse.functions.text import strip_final_cr
 from adpulse.functions.timeutil import utc_day_text
 from adpulse.sources import tables
 
-INT64 = r"^[+-]?[0-9]+$"
-INT_LIST = r"^(null|[+-]?[0-9]+(,[+-]?[0-9]+)*)$"
-DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# "$" would also match before a final line end, so every pattern ends in "\z".
+INT64 = r"^[+-]?[0-9]+\z"
+INT_LIST = r"^(null|[+-]?[0-9]+(,[+-]?[0-9]+)*)\z"
+DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 ACTION_COLUMNS = [
     "date",
@@ -69,15 +70,14 @@ class Parsed:
 
 
 # Up to 18 digits always fits in 64 bits, so a plain cast (no overflow handling) is safe and
-# fast; only 19-digit text needs the overflow-checking cast.
-_INT_SHORT = r"^[+-]?[0-9]{1,18}$"
-_INT_LONG = r"^[+-]?[0-9]{19}$"
-_LIST_SHORT = r"^[+-]?[0-9]{1,18}(,[+-]?[0-9]{1,18})*$"
+# fast; only longer text needs the overflow-checking cast.
+_INT_SHORT = r"^[+-]?[0-9]{1,18}\z"
+_LIST_SHORT = r"^[+-]?[0-9]{1,18}(,[+-]?[0-9]{1,18})*\z"
 
 
 def int64(text: Column) -> Column:
     """A 64-bit integer from decimal text; NULL when the text is not one (or overflows)."""
-    return F.when(text.rlike(_INT_SHORT), text.cast("bigint")).when(text.rlike(_INT_LONG), text.try_cast("bigint"))
+    return F.when(text.rlike(_INT_SHORT), text.cast("bigint")).when(text.rlike(INT64), text.try_cast("bigint"))
 
 
 def int_list(text: Column) -> Column:
@@ -101,7 +101,7 @@ MAX_EPOCH_MS = 9_223_372_036_854_775
 def epoch_ms(text: Column) -> Column:
     """Epoch milliseconds from decimal text; NULL when not an integer or out of timestamp range."""
     ms = int64(text)
-    return F.when(F.abs(ms) <= MAX_EPOCH_MS, ms)
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms)
 
 
 def _no_overflow(parsed: Column, short: Column) -> Column:
@@ -289,9 +289,9 @@ def parse_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_ad_log_lines(raw: DataFrame) -> Parsed:
     """Parse ``ts province city user ad`` lines (single spaces; trailing spaces are harmless)."""
     line = F.col("value")
-    f = F.split(F.regexp_replace(line, " +$", ""), " ", -1)
+    f = F.split(F.regexp_replace(line, r" +\z", ""), " ", -1)
     vals = [epoch_ms(F.get(f, 0))] + [int64(F.get(f, i)) for i in range(1, 5)]
-    checks = [("field_count", (F.size(f) == 5) & (F.regexp_replace(line, " +$", "") != ""))]
+    checks = [("field_count", (F.size(f) == 5) & (F.regexp_replace(line, r" +\z", "") != ""))]
     checks += [(name, v.isNotNull()) for name, v in zip(AD_LOG_COLUMNS, vals)]
     reason = _first_failure(checks)
     parsed = raw.select(
@@ -326,10 +326,16 @@ def parse_people_lines(raw: DataFrame) -> Parsed:
     username is kept only when it is a JSON string and an age only when it is a JSON integer
     (not quoted, no fraction, within 64 bits). Lines that are not one JSON object are rejected.
     """
-    staged = raw.select(F.col("value").alias("line"), F.try_parse_json(F.trim(F.col("value"))).alias("_doc"))
+    line = F.trim(F.col("value"))
+    # The parser stops after the first value; text after it breaks the line inside brackets or braces.
+    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
+    staged = raw.select(F.col("value").alias("line"), F.when(alone, F.try_parse_json(line)).alias("_doc"))
     name_type = F.expr("lower(schema_of_variant(variant_get(_doc, '$.username')))")
     age_type = F.expr("lower(schema_of_variant(variant_get(_doc, '$.age')))")
     age_is_int = age_type.isin(*_INTEGRAL) | age_type.rlike(r"^decimal\([0-9]+,0\)$")
+    # 1.0 has an integer type in a VARIANT, but not in the text.
+    age_is_int &= F.get_json_object("line", "$.age").rlike(r"^-?[0-9]+\z")
     parsed = staged.select(
         "line",
         F.when(F.col("_doc").isNull(), F.lit("json"))

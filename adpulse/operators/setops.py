@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import ensure_rdd_checkpoint_dir
+
 _IDX_BITS = 33
 
 
@@ -18,7 +20,10 @@ def with_position(df: DataFrame, order_cols: Sequence[Column], position_col: str
     partition's starting offset, which is broadcast back (its size is bounded by the partition
     count, not by the data). Rows tied under ``order_cols`` get adjacent positions.
     """
-    tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    # Range bounds are sampled, so sorting twice may cut partitions differently: sizes and
+    # positions have to come from one sorted copy.
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _IDX_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND((1 << _IDX_BITS) - 1)
     )

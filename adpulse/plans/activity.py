@@ -3,16 +3,19 @@ skew, exact duplicates and random samples."""
 
 from __future__ import annotations
 
+import math
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.timeutil import utc_date
-from adpulse.operators.ingest import ACTION_COLUMNS, VALID_ACTIONS_CTE, parse_action_lines, valid_actions
+from adpulse.operators.ingest import ACTION_COLUMNS, VALID_ACTIONS_CTE, parse_action_lines, user_actions, valid_actions
 from adpulse.operators.ranking import top_k
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
+from adpulse.sources.files import read_status
 
 METRIC_COLUMNS = [
     "lines",
@@ -79,7 +82,8 @@ def action_log_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_user_actions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingestion job and return the actions table it wrote."""
     result = ingest_user_actions(spark, tables_dir)
-    return spark.read.parquet(result.actions_path).select(*ACTION_COLUMNS)
+    labeled = user_actions(spark, tables_dir).labeled
+    return read_status(labeled, posixpath.dirname(result.actions_path), "valid").select(*ACTION_COLUMNS)
 
 
 def daily_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,16 +128,35 @@ def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
 
 
-def sample_action_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.5, seed: int = 42) -> DataFrame:
-    """Each raw line kept independently with probability ``fraction`` (Bernoulli sample)."""
+def _draws(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
+    """Raw lines with a number in [0, 1) that depends on the seed, the file and the row only."""
     raw = tables.read_table(spark, tables_dir, tables.USER_VISIT_ACTION)
-    return raw.select("value").sample(withReplacement=False, fraction=fraction, seed=seed)
+    code = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return raw.select("value", (F.shiftrightunsigned(code, 11) * F.lit(2.0**-53)).alias("draw"))
+
+
+def sample_action_lines(spark: SparkSession, tables_dir: str, fraction: float = 0.5, seed: int = 42) -> DataFrame:
+    """Each raw line kept independently with probability ``fraction`` (Bernoulli sample).
+
+    The same seed keeps the same lines, however the files are split into tasks.
+    """
+    return _draws(spark, tables_dir, seed).where(F.col("draw") < fraction).select("value")
 
 
 def resample_action_lines(spark: SparkSession, tables_dir: str, fraction: float = 2.0, seed: int = 42) -> DataFrame:
-    """Each raw line repeated a Poisson(``fraction``) number of times (sampling with replacement)."""
-    raw = tables.read_table(spark, tables_dir, tables.USER_VISIT_ACTION)
-    return raw.select("value").sample(withReplacement=True, fraction=fraction, seed=seed)
+    """Each raw line repeated a Poisson(``fraction``) number of times (sampling with replacement).
+
+    The same seed gives the same lines, however the files are split into tasks.
+    """
+    below, term, total, k = [], math.exp(-fraction), 0.0, 0
+    while total < 1 - 2.0**-52 and k < 20 + 10 * fraction:
+        total += term
+        below.append(total)
+        k += 1
+        term *= fraction / k
+    # The draw passes one bound of the distribution function for each copy.
+    copies = F.size(F.filter(F.array(*map(F.lit, below)), lambda bound: F.col("draw") >= bound))
+    return _draws(spark, tables_dir, seed).select("value", F.explode(F.array_repeat(F.lit(1), copies))).select("value")
 
 
 _KIND_SQL = """CASE WHEN click_category_id IS NOT NULL THEN 'click' WHEN order_category_ids IS NOT NULL THEN 'order'

@@ -35,8 +35,7 @@ def ingest_ad_log(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     out_dir = out_dir or new_work_dir(spark, "ingest_ad_log")
     parsed = parse_ad_log_lines(tables.read_table(spark, tables_dir, tables.AGENT_LOG))
-    valid_path, _ = write_with_quarantine(parsed.labeled, out_dir)
-    return spark.read.parquet(valid_path).select(*AD_LOG_COLUMNS)
+    return write_with_quarantine(parsed.labeled, out_dir).select(*AD_LOG_COLUMNS)
 
 
 def top_ads_per_province(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from adpulse.operators.ingest import VALID_PEOPLE_CTE, load_people, parse_people_lines
 from adpulse.session import new_work_dir
@@ -23,7 +23,7 @@ from adpulse.sources.files import write_with_quarantine
 
 PEOPLE_VIEW = "people_rows"
 
-# The pandas aggregate runs in Python workers; ship it by value so executors need only pandas.
+# The aggregate runs in Python workers; ship it by value so executors need only pyarrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -33,14 +33,14 @@ def truncated_mean(ref: str) -> Column:
     ``ref`` is a column reference, possibly a field of a struct (``person.age``), so the same
     aggregate serves plain columns and whole records.
     """
-    return F.expr(f"sum({ref}) div nullif(count({ref}), 0)")
+    return F.expr(f"cast(sum(cast({ref} as decimal(38, 0))) div nullif(count({ref}), 0) as bigint)")
 
 
-def _avg_age_of(ages: pd.Series) -> int | None:
-    known = ages.dropna()
-    if known.empty:
+def _avg_age_of(ages: pa.Array) -> int | None:
+    known = ages.drop_null().to_pylist()
+    if not known:
         return None
-    total, n = int(known.astype("int64").sum()), len(known)
+    total, n = sum(known), len(known)
     q = abs(total) // n
     return q if total >= 0 else -q
 
@@ -51,7 +51,7 @@ def register_people_functions(spark: SparkSession) -> None:
         "CREATE OR REPLACE TEMPORARY FUNCTION prefix_name(name STRING) RETURNS STRING "
         "RETURN concat('NAME-', coalesce(name, 'null'))"
     )
-    spark.udf.register("avg_age", pandas_udf(_avg_age_of, "bigint"))
+    spark.udf.register("avg_age", arrow_udf(_avg_age_of, "bigint"))
 
 
 def _people_view(spark: SparkSession, tables_dir: str) -> str:
@@ -64,8 +64,7 @@ def ingest_people(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     that are not JSON objects; return the valid rows as written."""
     out_dir = out_dir or new_work_dir(spark, "ingest_people")
     parsed = parse_people_lines(tables.read_table(spark, tables_dir, tables.PEOPLE))
-    valid_path, _ = write_with_quarantine(parsed.labeled, out_dir)
-    return spark.read.schema("username string, age bigint").parquet(valid_path)
+    return write_with_quarantine(parsed.labeled, out_dir).select("username", "age")
 
 
 def people_over_age(spark: SparkSession, tables_dir: str, min_age: int = 100) -> DataFrame:

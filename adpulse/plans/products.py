@@ -29,11 +29,11 @@ def area_top_products_from(clicks: DataFrame, products: DataFrame, cities: DataF
     their size is under the broadcast threshold and falls back to a sort-merge join otherwise.
     """
     joined = (
-        clicks.select("click_product_id", "city_id")
+        clicks.groupBy("click_product_id", "city_id").agg(F.count(F.lit(1)).alias("clicks"))
         .join(products.select(F.col("product_id").alias("click_product_id"), "product_name"), "click_product_id")
         .join(cities.select("city_id", "city_name", "area"), "city_id")
     )
-    per_city = joined.groupBy("area", "product_name", "city_name").agg(F.count(F.lit(1)).alias("n"))
+    per_city = joined.groupBy("area", "product_name", "city_name").agg(F.sum("clicks").alias("n"))
     groups = remark_by_group(per_city, ["area", "product_name"], "city_name").withColumnRenamed("total", "click_count")
     ranked = rank_per_group(groups, ["area"], [F.col("click_count").desc()], n)
     return ranked.select("area", "product_name", "click_count", "city_remark", F.col("rk").cast("int"))

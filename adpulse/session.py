@@ -37,6 +37,8 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Stream state that never expires belongs on disk, not on the executors' heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Remove checkpoint files of intermediates once nothing references them any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

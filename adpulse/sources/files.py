@@ -63,9 +63,14 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 
-def write_with_quarantine(labeled: DataFrame, path: str) -> tuple[str, str]:
+def write_with_quarantine(labeled: DataFrame, path: str) -> DataFrame:
     """Write labeled records (column ``status``) in one pass: valid rows to
     ``<path>/status=valid`` and rejected records, with their reason, to ``<path>/status=rejected``.
-    Returns the two folders."""
+    Returns the valid rows as written."""
     labeled.write.mode("overwrite").partitionBy("status").parquet(path)
-    return f"{path}/status=valid", f"{path}/status=rejected"
+    return read_status(labeled, path, "valid")
+
+
+def read_status(labeled: DataFrame, path: str, status: str) -> DataFrame:
+    """Records of one status, none if nothing of it was written; ``labeled`` gives the columns."""
+    return labeled.sparkSession.read.schema(labeled.schema).parquet(path).where(F.col("status") == status)

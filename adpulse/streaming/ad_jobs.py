@@ -228,20 +228,17 @@ def ad_click_trend(
     length: str = "60 seconds",
     slide: str = "10 seconds",
     bucket_ms: int = 10_000,
-    arrival_delay: str = "10 minutes",
 ) -> DataFrame:
     """Clicks per 10-second event-time bucket in sliding one-minute windows placed by arrival.
 
-    Windows are on the broker's arrival time, which only moves forward within a topic
-    partition; the watermark (``arrival_delay``) bounds the window state. A late record stays
-    in its own event-time bucket. Returns (window_end, bucket_ms, n) in window and bucket order.
+    Windows are on the broker's arrival time. There is no watermark, so a record counts however
+    late it is read. A late record stays in its own event-time bucket. Returns (window_end, bucket_ms, n) in window and bucket order.
     """
     work_dir = work_dir or new_work_dir(spark, "ad_click_trend")
     clicks = _clicks(spark, tables_dir, source, max_files_per_trigger)
     bucket = F.expr(f"unix_millis(event_time) div {bucket_ms} * {bucket_ms}").alias("bucket_ms")
     windowed = (
-        clicks.withWatermark("arrival", arrival_delay)
-        .groupBy(F.window("arrival", length, slide), bucket)
+        clicks.groupBy(F.window("arrival", length, slide), bucket)
         .agg(F.count(F.lit(1)).alias("n"))
     )
     table = VersionedTable(f"{work_dir}/trend", ["window_end", "bucket_ms"], ["n"], "window_end timestamp, bucket_ms bigint, n bigint")
@@ -277,14 +274,12 @@ def stream_tumbling_line_count(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
     length: str = "6 seconds",
-    arrival_delay: str = "10 minutes",
 ) -> DataFrame:
     """Records with identical value bytes per six-second tumbling window of arrival time."""
     work_dir = work_dir or new_work_dir(spark, "stream_tumbling_line_count")
     records = topic_stream(spark, source or click_topic_of(tables_dir), max_files_per_trigger=max_files_per_trigger)
     counted = (
-        records.withWatermark("timestamp", arrival_delay)
-        .groupBy(F.window("timestamp", length), "value")
+        records.groupBy(F.window("timestamp", length), "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     table = VersionedTable(f"{work_dir}/lines", ["window_start", "value"], ["window_end", "n"], "window_start timestamp, value binary, window_end timestamp, n bigint")
@@ -355,27 +350,31 @@ def stream_preview(
     return spark.read.parquet(f"{work_dir}/preview")
 
 
-def join_line_streams(
-    left: DataFrame,
-    right: DataFrame,
-    slice_length: str = "10 seconds",
-    delay: str = "1 minute",
-) -> DataFrame:
-    """Inner join of two (line, time) streams on equal lines within the same time slice.
+def join_line_streams(left: DataFrame, right: DataFrame, slice_length: str = "3 seconds") -> DataFrame:
+    """Inner join of two streams of topic records with equal values in the same slice of arrival time.
 
-    Both inputs carry columns ``line`` and ``time``. Slices are tumbling windows of
-    ``slice_length``; watermarks of ``delay`` on both sides let Spark drop join state once a
-    slice can no longer match. Output: slice, line, left_time, right_time.
+    There is no watermark: records of one slice pair up however far apart they are read. Output:
+    slice_start, value, and partition and offset of both records.
     """
-    lw = left.select("line", F.col("time").alias("left_time")).withWatermark("left_time", delay)
-    rw = right.select(F.col("line").alias("right_line"), F.col("time").alias("right_time")).withWatermark("right_time", delay)
-    lw = lw.withColumn("slice", F.window("left_time", slice_length).start)
-    rw = rw.withColumn("right_slice", F.window("right_time", slice_length).start)
-    cond = (F.col("line") == F.col("right_line")) & (F.col("slice") == F.col("right_slice"))
-    return lw.join(rw, cond, "inner").select("slice", "line", "left_time", "right_time")
 
+    def side(records: DataFrame, name: str) -> DataFrame:
+        slice_start = F.window("timestamp", slice_length).start
+        return records.select(
+            slice_start.alias(f"{name}_slice"),
+            F.col("value").alias(f"{name}_value"),
+            F.col("partition").alias(f"{name}_partition"),
+            F.col("offset").alias(f"{name}_offset"),
+        )
+
+    same = (F.col("left_slice") == F.col("right_slice")) & (F.col("left_value") == F.col("right_value"))
+    pairs = side(left, "left").join(side(right, "right"), same, "inner")
+    ends = ("left_partition", "left_offset", "right_partition", "right_offset")
+    return pairs.select(F.col("left_slice").alias("slice_start"), F.col("left_value").alias("value"), *ends)
 
-JOINED_SCHEMA = "slice timestamp, line string, left_time timestamp, right_time timestamp"
+
+JOINED_SCHEMA = (
+    "slice_start timestamp, value binary, left_partition int, left_offset bigint, right_partition int, right_offset bigint"
+)
 
 
 def run_line_join(spark: SparkSession, joined: DataFrame, work_dir: str) -> DataFrame:
@@ -395,24 +394,23 @@ def stream_join_lines(
     spark: SparkSession,
     tables_dir: str,
     work_dir: str | None = None,
-    slice_length: str = "10 seconds",
-    delay: str = "1 minute",
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Join topic record texts and ad log lines that are equal, within the same time slice.
-
-    The topic side is sliced by arrival time, the ad log by the epoch-millisecond time at the
-    head of each line.
-    """
+    """Pairs of equal records that two feeds of the topic, even and odd partitions, got at about the same time."""
     work_dir = work_dir or new_work_dir(spark, "stream_join_lines")
-    records = topic_stream(spark, click_topic_of(tables_dir))
-    left = records.select(F.col("value").cast("string").alias("line"), F.col("timestamp").alias("time"))
-    log = table_stream(spark, tables.table_glob(tables_dir, tables.AGENT_LOG), LINE_SCHEMA)
-    head = F.get(F.split(F.col("value"), " ", -1), 0)
-    right = log.select(
-        F.col("value").alias("line"),
-        F.timestamp_millis(F.when(head.rlike("^[0-9]{1,18}$"), head.cast("bigint"))).alias("time"),
-    ).where(F.col("time").isNotNull())
-    return run_line_join(spark, join_line_streams(left, right, slice_length, delay), work_dir)
+    feed = lambda: topic_stream(spark, source or click_topic_of(tables_dir), max_files_per_trigger=max_files_per_trigger)
+    left, right = feed().where("partition % 2 = 0"), feed().where("partition % 2 != 0")
+    return run_line_join(spark, join_line_streams(left, right), work_dir)
+
+
+STREAM_JOIN_LINES_SQL = """
+WITH records AS (
+    SELECT to_timestamp(floor(epoch(timestamp) / 3) * 3)::TIMESTAMP AS slice_start, value, partition, "offset" FROM ad_click_messages
+)
+SELECT l.slice_start, l.value, l.partition, l."offset", r.partition, r."offset"
+FROM records l JOIN records r ON l.slice_start = r.slice_start AND l.value = r.value
+WHERE l.partition % 2 = 0 AND r.partition % 2 <> 0"""
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:

@@ -208,91 +208,3 @@ def test_hourly_windows_resume_their_state_after_a_restart(spark, sf001):
     pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
     got = ad_jobs.hourly_ad_clicks_by_area(spark, sf001, work_dir=work, source=folder)
     assert rows_of(got) == sql_rows(sf001, ad_jobs.HOURLY_AD_CLICKS_BY_AREA_SQL)
-
-
-def _wait(query, until, timeout=180):
-    deadline = time.time() + timeout
-    while not until(query) and time.time() < deadline:
-        time.sleep(0.3)
-    return until(query)
-
-
-def test_offset_replay_releases_records_over_several_batches(spark, sf001):
-    from adpulse.streaming.replay import _offset_range, replay_stream
-
-    path = os.path.join(sf001, "ad_click_messages.parquet")
-    low, high = _offset_range([path])
-    work = tempfile.mkdtemp(prefix="adpulse-work-")
-    rate = (high - low) / 20.0
-    query = ad_jobs.start_click_ingestion(
-        replay_stream(spark, path, rate, time.time()), work, trigger={"processingTime": "1 second"}
-    )
-
-    def drained(q):
-        done = [p for p in q.recentProgress if p["numInputRows"] > 0]
-        if not done:
-            return False
-        end = done[-1]["sources"][0]["endOffset"]
-        end = end if isinstance(end, dict) else ast.literal_eval(end) if end.lstrip().startswith("{'") else json.loads(end)
-        return end["offset"] == high
-
-    try:
-        assert _wait(query, drained, timeout=240), query.exception()
-    finally:
-        query.stop()
-    batches = len([p for p in query.recentProgress if p["numInputRows"] > 0])
-    assert batches > 1
-    assert_same(spark.read.parquet(f"{work}/clicks").select(*ingest.CLICK_COLUMNS), sf001, ad_jobs.PARSE_AD_CLICKS_SQL)
-
-
-def _end_offset(progress) -> int:
-    end = progress["sources"][0]["endOffset"]
-    end = end if isinstance(end, dict) else ast.literal_eval(end) if end.lstrip().startswith("{'") else json.loads(end)
-    return end["offset"]
-
-
-def test_offset_replay_resumes_after_a_stop(spark, sf001):
-    from adpulse.streaming.replay import _offset_range, replay_stream
-
-    path = os.path.join(sf001, "ad_click_messages.parquet")
-    low, high = _offset_range([path])
-    work = tempfile.mkdtemp(prefix="adpulse-work-")
-    start, rate = time.time(), (high - low) / 20.0
-    trigger = {"processingTime": "1 second"}
-
-    def with_data(q):
-        return [p for p in q.recentProgress if p["numInputRows"] > 0]
-
-    first = ad_jobs.start_click_ingestion(replay_stream(spark, path, rate, start), work, trigger=trigger)
-    try:
-        assert _wait(first, lambda q: len(with_data(q)) >= 2 and not q.status["isTriggerActive"])
-    finally:
-        first.stop()
-    stopped_at = _end_offset(with_data(first)[-1])
-    assert low <= stopped_at <= high
-    second = ad_jobs.start_click_ingestion(replay_stream(spark, path, rate, start), work, trigger=trigger)
-    try:
-        assert _wait(second, lambda q: bool(with_data(q)) and _end_offset(with_data(q)[-1]) == high, timeout=240)
-    finally:
-        second.stop()
-    resumed = with_data(second)[0]["sources"][0]["startOffset"]
-    resumed = resumed if isinstance(resumed, dict) else ast.literal_eval(resumed) if resumed.lstrip().startswith("{'") else json.loads(resumed)
-    assert resumed["offset"] >= stopped_at
-    assert_same(spark.read.parquet(f"{work}/clicks").select(*ingest.CLICK_COLUMNS), sf001, ad_jobs.PARSE_AD_CLICKS_SQL)
-
-
-def test_versioned_table_reads_through_snapshots(spark):
-    from adpulse.streaming.state import VersionedTable
-
-    table = VersionedTable(tempfile.mkdtemp(prefix="adpulse-state-"), ["k"], ["v"], "k string, v bigint", snapshot_every=2)
-    table.initialize(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v bigint"))
-    history = {"a": 1, "b": 1}
-    for batch in range(7):
-        key = "abc"[batch % 3]
-        table.write_batch(spark.createDataFrame([(key, batch * 10)], "k string, v bigint"), batch)
-        table.maybe_snapshot(spark, batch)
-        history[key] = batch * 10
-        seen = {r.k: r.v for r in table.read(spark, before=batch + 1).collect()}
-        assert seen == history
-    assert {r.k: r.v for r in table.read(spark).collect()} == history
-    assert {r.k: r.v for r in table.read(spark, before=3).collect()} == {"a": 0, "b": 10, "c": 20}

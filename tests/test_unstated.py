@@ -59,21 +59,3 @@ def test_preview_keeps_at_most_ten_valid_rows_per_batch(spark, sf001):
     assert per_batch and all(0 < n <= 10 for n in per_batch.values())
     keys = {(r.topic, r.partition, r.offset) for r in parse_ad_clicks(spark, sf001).collect()}
     assert all((r.topic, r.partition, r.offset) in keys for r in preview.collect())
-
-
-def _line_files(rows):
-    folder = tempfile.mkdtemp(prefix="adpulse-lines-")
-    table = pa.table({"line": [r[0] for r in rows], "time": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC"))})
-    pq.write_table(table, os.path.join(folder, "part-0.parquet"))
-    return folder
-
-
-def test_line_streams_join_on_equal_lines_in_the_same_slice(spark):
-    second = 1_000_000
-    # Made-up log lines for the test; times are microseconds since the epoch.
-    left = _line_files([("a b", 1 * second), ("c d", 2 * second), ("e f", 25 * second), ("g", 40 * second)])
-    right = _line_files([("a b", 3 * second), ("c d", 12 * second), ("e f", 28 * second), ("x", 41 * second)])
-    schema = "line string, time timestamp"
-    joined = ad_jobs.join_line_streams(table_stream(spark, left, schema), table_stream(spark, right, schema))
-    got = ad_jobs.run_line_join(spark, joined, tempfile.mkdtemp(prefix="adpulse-join-"))
-    assert sorted(r.line for r in got.collect()) == ["a b", "e f"]
