@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import ensure_rdd_checkpoint_dir
+from adpulse.session import ensure_rdd_checkpoint_dir, new_work_dir
 
 #: Rows of a few numbers each that may be sent to every executor, about 10 MB.
 BROADCAST_ROWS = 150_000
@@ -17,6 +17,18 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as a table into the shared folder and read again, for the rounds of a loop.
+
+    A checkpoint hands on Spark's estimate of its size. Joins multiply the estimates of both sides,
+    so over the rounds it becomes a number of so many digits that planning takes longer than the
+    work. A table has its true size, by which Spark also chooses how to join it.
+    """
+    path = new_work_dir(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sent(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A settled frame of narrow rows, marked for broadcasting if it has at most ``rows`` rows.
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.frames import sent, settled
+from adpulse.llm.frames import sent, settled, written
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor as well.
     """
     edges = edges.where("a is not null and b is not null").select("a", "b")
-    both = settled(edges.union(edges.select("b", "a")).distinct())
+    both = written(edges.union(edges.select("b", "a")).distinct())
     root = None
     turn = 0
     while root is None or not both.isEmpty():
@@ -34,17 +34,17 @@ def components(edges: DataFrame) -> DataFrame:
         ranked = both.select("a", F.struct(rank(F.col("b")).alias("rank"), F.col("b").alias("to")).alias("near"))
         own = F.struct(rank(F.col("a")).alias("rank"), F.col("a").alias("to"))
         best = ranked.groupBy("a").agg(F.min("near").alias("near"))
-        step = settled(best.select(F.col("a").alias("id"), F.least("near", own)["to"].alias("to")))
+        step = written(best.select(F.col("a").alias("id"), F.least("near", own)["to"].alias("to")))
         if root is None:
             root = step.select("id", F.col("to").alias("at"))
         else:
             moved = step.select(F.col("id").alias("at"), "to")
-            root = settled(root.join(moved, "at", "left").select("id", F.coalesce("to", "at").alias("at")))
+            root = written(root.join(moved, "at", "left").select("id", F.coalesce("to", "at").alias("at")))
         ends = both.join(step.select(F.col("id").alias("a"), F.col("to").alias("ta")), "a")
         ends = ends.join(step.select(F.col("id").alias("b"), F.col("to").alias("tb")), "b")
-        both = settled(ends.where("ta != tb").select(F.col("ta").alias("a"), F.col("tb").alias("b")).distinct())
+        both = written(ends.where("ta != tb").select(F.col("ta").alias("a"), F.col("tb").alias("b")).distinct())
         turn += 1
-    smallest = settled(root.groupBy("at").agg(F.min("id").alias("component")))
+    smallest = written(root.groupBy("at").agg(F.min("id").alias("component")))
     return root.join(smallest, "at").select("id", "component")
 
 
