@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import cut_lines, split_words
+from adpulse.session import new_work_dir
 from adpulse.sources import tables
 
 
@@ -66,6 +67,22 @@ def whole_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def corpus_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which files hold a word, and how often: (word, path, n, files), without the empty word.
+
+    The index is written sorted by word, so that a filter on one word reads only the few row
+    groups whose range holds it. A word that most files hold is spread over several parts.
+    """
+    lines = corpus(spark, tables_dir).select("path", F.explode(cut_lines(F.col("content"))).alias("line"))
+    words = lines.select("path", F.explode(split_words(F.col("line"))).alias("word")).where("word != ''")
+    counts = words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    index = counts.join(files, "word").select("word", "path", "n", "files")
+    out_dir = out_dir or new_work_dir(spark, "corpus_search_index")
+    index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 _LINES_SQL = """
 file_lines AS (
     SELECT path, unnest(CASE WHEN content = '' THEN []
@@ -83,6 +100,11 @@ words AS (
 )
 SELECT word, count(*) AS n FROM words GROUP BY word"""
 
+CORPUS_SEARCH_INDEX_SQL = f"""WITH {_LINES_SQL},
+words AS (SELECT path, unnest(string_split(regexp_replace(line, ' +$', ''), ' ')) AS word FROM file_lines),
+counts AS (SELECT word, path, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL)
+SELECT word, path, n, count(*) OVER (PARTITION BY word) AS files FROM counts"""
+
 GREP_LINES_SQL = """WITH numbered AS (
     SELECT path, generate_subscripts(parts, 1) AS line_no, unnest(parts) AS line FROM (
         SELECT path, CASE WHEN content = '' THEN []

@@ -219,34 +219,56 @@ def _upsert_handler(table: VersionedTable, select_cols):
     return handle
 
 
+def start_ad_click_trend(
+    clicks: DataFrame,
+    work_dir: str,
+    by_ad: bool = False,
+    length: str = "60 seconds",
+    slide: str = "10 seconds",
+    bucket_ms: int = 10_000,
+    trigger: dict | None = None,
+):
+    """Start counting a stream of decoded clicks per event-time bucket in sliding windows of arrival.
+
+    Returns (query, table). With ``by_ad`` every ad is counted by itself. There is no watermark,
+    so a record counts however late it is read; a late record stays in its own event-time bucket.
+    A restart in the same ``work_dir`` goes on with the windows as they were.
+    """
+    bucket = F.expr(f"unix_millis(event_time) div {bucket_ms} * {bucket_ms}").alias("bucket_ms")
+    ad = ["ad_id"] if by_ad else []
+    windowed = clicks.groupBy(F.window("arrival", length, slide), bucket, *ad).agg(F.count(F.lit(1)).alias("n"))
+    keys = ["window_end", "bucket_ms", *ad]
+    schema = f"window_end timestamp, bucket_ms bigint, {'ad_id bigint, ' if by_ad else ''}n bigint"
+    table = VersionedTable(f"{work_dir}/trend", keys, ["n"], schema)
+    handler = _upsert_handler(table, [F.col("window.end").alias("window_end"), "bucket_ms", *ad, "n"])
+    return _start(windowed, work_dir, handler, output_mode="update", trigger=trigger), table
+
+
 def ad_click_trend(
     spark: SparkSession,
     tables_dir: str,
     work_dir: str | None = None,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
-    length: str = "60 seconds",
-    slide: str = "10 seconds",
-    bucket_ms: int = 10_000,
+    **windows,
 ) -> DataFrame:
     """Clicks per 10-second event-time bucket in sliding one-minute windows placed by arrival.
 
-    Windows are on the broker's arrival time. There is no watermark, so a record counts however
-    late it is read. A late record stays in its own event-time bucket. Returns (window_end, bucket_ms, n) in window and bucket order.
+    Returns (window_end, bucket_ms, n) in window and bucket order. ``windows`` are the options
+    of :func:`start_ad_click_trend`.
     """
     work_dir = work_dir or new_work_dir(spark, "ad_click_trend")
     clicks = _clicks(spark, tables_dir, source, max_files_per_trigger)
-    bucket = F.expr(f"unix_millis(event_time) div {bucket_ms} * {bucket_ms}").alias("bucket_ms")
-    windowed = (
-        clicks.groupBy(F.window("arrival", length, slide), bucket)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    table = VersionedTable(f"{work_dir}/trend", ["window_end", "bucket_ms"], ["n"], "window_end timestamp, bucket_ms bigint, n bigint")
-    handler = _upsert_handler(table, [F.col("window.end").alias("window_end"), "bucket_ms", "n"])
-    run_available(_start(windowed, work_dir, handler, output_mode="update"))
+    query, table = start_ad_click_trend(clicks, work_dir, **windows)
+    run_available(query)
     return table.read(spark).orderBy("window_end", "bucket_ms")
 
 
+def ad_click_trend_by_ad(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The click trend of every single ad: (window_end, bucket_ms, ad_id, n) in window and bucket order."""
+    return ad_click_trend(spark, tables_dir, by_ad=True, **options)
+
+
 def hourly_ad_clicks_by_area(
     spark: SparkSession,
     tables_dir: str,
@@ -480,6 +502,14 @@ placed AS (
 )
 SELECT epoch_ms(window_start_ms + 60000) AS window_end, bucket_ms, count(*) AS n FROM placed GROUP BY ALL"""
 
+AD_CLICK_TREND_BY_AD_SQL = f"""WITH {VALID_CLICKS_CTE},
+placed AS (
+    SELECT epoch_ms(arrival) // 10000 * 10000 - 10000 * unnest(range(0, 6)) AS window_start_ms,
+           epoch_ms(event_time) // 10000 * 10000 AS bucket_ms, ad_id
+    FROM clicks
+)
+SELECT epoch_ms(window_start_ms + 60000) AS window_end, bucket_ms, ad_id, count(*) AS n FROM placed GROUP BY ALL"""
+
 HOURLY_AD_CLICKS_BY_AREA_SQL = f"""WITH {VALID_CLICKS_CTE}
 SELECT date_trunc('hour', event_time) AS window_start, area, count(*) AS clicks FROM clicks GROUP BY ALL"""
 
