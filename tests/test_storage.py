@@ -76,3 +76,11 @@ def test_area_report_reads_dimensions_from_a_catalog_database(spark, sf001):
 
     storage.catalog_tables(spark, sf001, database="adpulse_dims")
     assert rows_of(products.area_top_products(spark, sf001, database="adpulse_dims")) == rows_of(products.area_top_products(spark, sf001))
+
+
+def test_database_table_is_read_in_parts(spark):
+    db = jdbc.Database.embedded("parts")
+    jdbc.overwrite(spark.range(100).withColumnRenamed("id", "number"), db, "numbers")
+    read = jdbc.read(spark, db, "numbers", split_by=("number", 10, 90, 4))
+    assert read.rdd.getNumPartitions() == 4
+    assert sorted(r.number for r in read.collect()) == list(range(100))
