@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.frames import settled
+from adpulse.llm.frames import sent, settled
 
 COSINE = 0.6
 
@@ -123,8 +123,8 @@ def licences(files: DataFrame, path_col: str = "path", text_col: str = "text", c
     """``files`` without their text, with ``licence``, ``cosine`` and ``licence_from``.
 
     ``licence_from`` is the file's own path where it has a notice, and otherwise the nearest
-    directory above it with a licence file. Licence files are those with such a name and those
-    whose text as a whole is a notice. If a directory has several, the best match counts, and of
+    directory above it with a licence file. Only a file's name makes it a licence file: a short text
+    with a notice speaks for itself alone. If a directory has several, the best match counts, and of
     equal ones the last in the order of names. Files without either have nulls.
 
     Null and empty texts have no notice but inherit. Rows with a null path have only their own
@@ -133,26 +133,18 @@ def licences(files: DataFrame, path_col: str = "path", text_col: str = "text", c
     text = F.col(text_col).cast("string")
     path = F.col(path_col).cast("string")
     row = F.struct(*[c for c in files.columns if c != text_col]).alias("row")
-    # A notice and little else: not longer than the longest one with a copyright line beside it.
-    alone = F.length(text) <= 2 * max(len(n) for own in NOTICES.values() for n in own)
-    found = files.select(
-        row,
-        path.alias("path"),
-        F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("dir"),
-        own_licence(text, cosine).alias("own"),
-        F.when(path.rlike(LICENCE_FILE), text).when(alone, text).alias("notice"),
-    )
-    whole = F.when(F.col("path").rlike(LICENCE_FILE), F.col("own")).otherwise(own_licence(F.regexp_replace("notice", r"\s+", " "), cosine))
-    found = settled(found.withColumn("stated", F.when(F.col("notice").isNotNull(), whole)).drop("notice"))
-
-    licensed = settled(found.where("stated is not null and dir is not null").groupBy("dir").agg(F.max("stated").alias("given")))
+    found = files.select(row, path.alias("path"), F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("dir"), own_licence(text, cosine).alias("own"))
+    found = settled(found)
+
+    stated = found.where(F.col("path").rlike(LICENCE_FILE) & F.col("own").isNotNull())
+    licensed = settled(stated.groupBy("dir").agg(F.max("own").alias("given")))
     # Every directory once, with all directories above it.
     dirs = found.where("dir is not null").select("dir").distinct()
     steps = F.split("dir", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     nearest = dirs.select("dir", F.explode(above).alias("up")).join(licensed.withColumnRenamed("dir", "up"), "up")
     nearest = settled(nearest.groupBy("dir").agg(F.max(F.struct(F.length("up").alias("depth"), "up", "given")).alias("near")))
-    both = found.join(nearest, "dir", "left")
+    both = found.join(sent(nearest), "dir", "left")
     licence = F.coalesce("own", "near.given")
     origin = F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("near.up"))
     return both.select("row.*", licence["licence"].alias("licence"), licence["cosine"].alias("cosine"), origin.alias("licence_from"))
