@@ -119,13 +119,27 @@ def own_licence(text: Column, cosine: float = COSINE) -> Column:
     return F.when(found["cosine"] >= cosine, found)
 
 
+def _directory(path: Column) -> Column:
+    """The directory of a file: ``/`` at the root of absolute paths, empty at that of relative ones."""
+    return F.when(path.rlike("^/[^/]*$"), "/").otherwise(F.regexp_extract(path, r"^(.*)/[^/]*$", 1))
+
+
+def _upwards(directory: Column) -> Column:
+    """A directory and all those above it, up to the root of its kind of path."""
+    steps = F.split(directory, "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    root = F.when(directory.startswith("/"), "/").otherwise("")
+    return F.array_distinct(F.array_append(F.filter(above, lambda up: up != ""), root))
+
+
 def licences(files: DataFrame, path_col: str = "path", text_col: str = "text", cosine: float = COSINE) -> DataFrame:
     """``files`` without their text, with ``licence``, ``cosine`` and ``licence_from``.
 
     ``licence_from`` is the file's own path where it has a notice, and otherwise the nearest
     directory above it with a licence file. Only a file's name makes it a licence file: a short text
     with a notice speaks for itself alone. If a directory has several, the best match counts, and of
-    equal ones the last in the order of names. Files without either have nulls.
+    equal ones the last in the order of names. Files without either have nulls. The root of relative
+    paths is the empty directory, that of absolute ones ``/``.
 
     Null and empty texts have no notice but inherit. Rows with a null path have only their own
     licence; rows that share a path are files of their own in the same directory.
@@ -133,16 +147,14 @@ def licences(files: DataFrame, path_col: str = "path", text_col: str = "text", c
     text = F.col(text_col).cast("string")
     path = F.col(path_col).cast("string")
     row = F.struct(*[c for c in files.columns if c != text_col]).alias("row")
-    found = files.select(row, path.alias("path"), F.regexp_extract(path, r"^(.*)/[^/]*$", 1).alias("dir"), own_licence(text, cosine).alias("own"))
+    found = files.select(row, path.alias("path"), _directory(path).alias("dir"), own_licence(text, cosine).alias("own"))
     found = settled(found)
 
     stated = found.where(F.col("path").rlike(LICENCE_FILE) & F.col("own").isNotNull())
     licensed = settled(stated.groupBy("dir").agg(F.max("own").alias("given")))
     # Every directory once, with all directories above it.
     dirs = found.where("dir is not null").select("dir").distinct()
-    steps = F.split("dir", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
-    nearest = dirs.select("dir", F.explode(above).alias("up")).join(licensed.withColumnRenamed("dir", "up"), "up")
+    nearest = dirs.select("dir", F.explode(_upwards(F.col("dir"))).alias("up")).join(licensed.withColumnRenamed("dir", "up"), "up")
     nearest = settled(nearest.groupBy("dir").agg(F.max(F.struct(F.length("up").alias("depth"), "up", "given")).alias("near")))
     both = found.join(sent(nearest), "dir", "left")
     licence = F.coalesce("own", "near.given")
