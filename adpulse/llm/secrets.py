@@ -23,7 +23,7 @@ PATTERNS = {
         1,
         20,
     ),
-    "owned": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])([A-Za-z0-9+/_=-]{20,200})(?![A-Za-z0-9+/_=-])", 1, 20),
+    "owned": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])([A-Za-z0-9+/_=-]{20,})(?![A-Za-z0-9+/_=-])", 1, 20),
 }
 #: Kinds whose spans are reported whoever owns them; the others only if they look live.
 BASE = ("assign", "access", "hex")
