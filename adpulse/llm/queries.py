@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, embeddings, lines, minhash, packing, quality, repeats, secrets, toxicity
+from adpulse.llm import (
+    decontamination,
+    embeddings,
+    lines,
+    minhash,
+    packing,
+    pages,
+    phrases,
+    quality,
+    repeats,
+    secrets,
+    toxicity,
+    whitening,
+)
 from adpulse.sources.tables import read_table
 
 #: Score from which on a document counts as labelled 1.
@@ -100,3 +113,17 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = F.when(F.col("kept_text") == "", 0).otherwise(F.size(F.split("kept_text", " ")))
     return kept.select("doc_id", "n_words", (F.col("n_words") - left).cast("long").alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
 
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page: page_id, url, text, n_chars."""
+    return pages.main_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most: lang, rank, phrase, a, l, r, n, score."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their first four principal components, scaled to unit variance."""
+    return whitening.whitened_components(read_table(spark, tables_dir, "embeddings"))
