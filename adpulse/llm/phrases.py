@@ -25,7 +25,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.frames import settled, written
+from adpulse.llm.frames import sent, settled, written
 
 # The functions below run in Python workers; ship them by value so executors need no package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -190,22 +190,21 @@ def _second_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("rests", pa.array(parts, pa.list_(pa.int64())))
 
 
-def _phrases(chunks: DataFrame, words: DataFrame, frequent: Broadcast, opened: DataFrame, min_uses: int) -> DataFrame:
-    """All frequent phrases that begin with the opened words: lang, codes, counts of their first parts, key, rests."""
+def _phrases(chunks: DataFrame, frequent: Broadcast, opened: DataFrame, min_uses: int) -> DataFrame:
+    """All frequent phrases that begin with the opened words: lang, n, codes, counts of their first parts, key, rests."""
     texts = chunks.select("codes", "places")
-    level = opened.select("lang", F.array("code").alias("codes"), F.array("uses").alias("counts"), F.col("code").alias("key"))
-    every = None
+    level = opened.select("lang", "n", F.array("code").alias("codes"), F.array("uses").alias("counts"), F.col("code").alias("key"))
+    level, every = settled(level), None
     for length in range(2, LONGEST + 1):
-        level = settled(level)
         known = _filter(level.select("key"))
         counted = texts.mapInArrow(_grown(length, frequent, known), "key long, prefix long, last long, uses long")
         counted = counted.groupBy("key").agg(F.first("prefix").alias("prefix"), F.first("last").alias("last"), F.sum("uses").alias("uses"))
         counted = counted.where(F.col("uses") >= min_uses)
-        level = level.withColumnRenamed("key", "prefix").join(counted, "prefix")
+        level = counted.join(sent(level.withColumnRenamed("key", "prefix")), "prefix")
         codes, counts = F.array_append("codes", F.col("last")), F.array_append("counts", F.col("uses"))
-        level = settled(level.select("lang", codes.alias("codes"), counts.alias("counts"), "key"))
+        level = settled(level.select("lang", "n", codes.alias("codes"), counts.alias("counts"), "key"))
         every = level if every is None else every.union(level)
-    schema = "lang string, codes array<long>, counts array<long>, key long, rests array<long>"
+    schema = "lang string, n long, codes array<long>, counts array<long>, key long, rests array<long>"
     return settled(every.mapInArrow(_second_parts, schema))
 
 
@@ -225,10 +224,10 @@ def _scored(chunks: DataFrame, words: DataFrame, frequent: Broadcast, phrases: D
         return (F.col(side) == F.col(side + "2")) & (F.col(side) != 0)
 
     covered = seen.where(always("before") | always("after")).select("key")
-    kept = phrases.join(covered, "key", "left_anti")
-    cuts = kept.select("key", "lang", "codes", "counts", F.posexplode("rests").alias("cut", "rest"))
-    uses = seen.select(F.col("key").alias("rest"), F.col("uses").alias("r"))
-    cuts = cuts.join(uses.union(words.select("code", "uses")), "rest").join(words.select("code", "n"), F.get("codes", F.lit(0)) == F.col("code"))
+    kept = phrases.join(sent(covered), "key", "left_anti")
+    cuts = kept.select("key", "lang", "n", "codes", "counts", F.posexplode("rests").alias("cut", "rest"))
+    uses = seen.select(F.col("key").alias("rest"), F.col("uses").alias("r")).union(words.select("code", "uses"))
+    cuts = cuts.join(sent(uses), "rest")
     a, left = F.element_at("counts", -1), F.get("counts", F.col("cut"))
     score = F.expr("1000 * cast(a as decimal(15)) * cast(n as decimal(18)) div (cast(l as decimal(18)) * cast(r as decimal(18)))")
     cuts = cuts.select("key", "lang", "codes", a.alias("a"), left.alias("l"), "r", "n", "cut").withColumn("score", score)
@@ -266,7 +265,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             break
         uses = max(uses, rarest) * TIER
         opened = closed.where(F.col("uses") < uses)
-        phrases = _phrases(chunks, words, frequent, opened, min_uses)
+        phrases = _phrases(chunks, frequent, opened, min_uses)
         found = settled(found.union(_scored(chunks, words, frequent, phrases)))
         closed = closed.where(F.col("uses") >= uses)
 
