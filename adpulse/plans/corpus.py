@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import cut_lines, split_words
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
+from adpulse.sources.files import read_whole_files
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +44,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_words_in_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Word counts of every text file of a corpus folder (or glob), each file read whole."""
-    from adpulse.sources.files import read_whole_files
-
+    """Word counts of every text file below a corpus folder, each file read whole."""
     return count_words(read_whole_files(spark, path))
 
 
@@ -67,20 +66,29 @@ def whole_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def corpus_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def search_index(files: DataFrame, out_dir: str) -> DataFrame:
     """Which files hold a word, and how often: (word, path, n, files), without the empty word.
 
-    The index is written sorted by word, so that a filter on one word reads only the few row
-    groups whose range holds it. A word that most files hold is spread over several parts.
+    The index is written to ``out_dir`` sorted by word, so that a filter on one word reads only the
+    few row groups whose range holds it. A word that most files hold is spread over several parts.
     """
-    lines = corpus(spark, tables_dir).select("path", F.explode(cut_lines(F.col("content"))).alias("line"))
+    lines = files.select("path", F.explode(cut_lines(F.col("content"))).alias("line"))
     words = lines.select("path", F.explode(split_words(F.col("line"))).alias("word")).where("word != ''")
     counts = words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
-    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-    index = counts.join(files, "word").select("word", "path", "n", "files")
-    out_dir = out_dir or new_work_dir(spark, "corpus_search_index")
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    index = counts.join(holding, "word").select("word", "path", "n", "files")
     index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return files.sparkSession.read.parquet(out_dir)
+
+
+def corpus_search_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The search index of the corpus table."""
+    return search_index(corpus(spark, tables_dir), out_dir or new_work_dir(spark, "corpus_search_index"))
+
+
+def index_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """The search index of all text files below a folder, each read whole; ``path`` is the file's address."""
+    return search_index(read_whole_files(spark, folder), out_dir)
 
 
 _LINES_SQL = """

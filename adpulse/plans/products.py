@@ -11,14 +11,16 @@ from adpulse.operators.ingest import VALID_ACTIONS_CTE, valid_actions
 from adpulse.operators.ranking import rank_per_group
 from adpulse.operators.setops import with_position, zip_by_position
 from adpulse.plans.categories import tally
-from adpulse.sources import tables
+from adpulse.session import new_work_dir
+from adpulse.sources import catalog, tables
 
 
-def register_dimensions(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Expose product_info and city_info as catalog views; returns their names."""
-    tables.read_table(spark, tables_dir, tables.PRODUCT_INFO).createOrReplaceTempView("product_info")
-    tables.read_table(spark, tables_dir, tables.CITY_INFO).createOrReplaceTempView("city_info")
-    return "product_info", "city_info"
+def attach_dimensions(spark: SparkSession, tables_dir: str, database: str = "adpulse_dimensions") -> str:
+    """Make product_info and city_info of a tables folder readable as tables of ``database``; returns its name."""
+    catalog.ensure_database(spark, database, new_work_dir(spark, database))
+    for name in (tables.PRODUCT_INFO, tables.CITY_INFO):
+        catalog.attach_table(spark, tables.table_path(tables_dir, name), database, name)
+    return database
 
 
 def area_top_products_from(clicks: DataFrame, products: DataFrame, cities: DataFrame, n: int = 3) -> DataFrame:
@@ -42,15 +44,13 @@ def area_top_products_from(clicks: DataFrame, products: DataFrame, cities: DataF
 def area_top_products(spark: SparkSession, tables_dir: str, n: int = 3, database: str | None = None) -> DataFrame:
     """Per area, the three most clicked product names, with the top two cities' click shares.
 
-    The dimensions are read as catalog tables: ``<database>.product_info`` and
-    ``<database>.city_info`` when ``database`` is given, else views over the tables folder.
+    The dimensions are read as catalog tables ``product_info`` and ``city_info`` of ``database``. By
+    default those of the tables folder are attached first.
     """
-    if database:
-        product_view, city_view = f"`{database}`.product_info", f"`{database}`.city_info"
-    else:
-        product_view, city_view = register_dimensions(spark, tables_dir)
+    database = database or attach_dimensions(spark, tables_dir)
+    products, cities = (spark.table(f"`{database}`.`{name}`") for name in (tables.PRODUCT_INFO, tables.CITY_INFO))
     clicks = valid_actions(spark, tables_dir).where(F.col("click_product_id").isNotNull())
-    return area_top_products_from(clicks, spark.table(product_view), spark.table(city_view), n)
+    return area_top_products_from(clicks, products, cities, n)
 
 
 def product_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,10 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Of a JSON object that repeats a key, the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
+        # Tables stored by user also serve joins on the user and another column without a shuffle.
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
         "spark.ui.enabled": "false",
         # Stream state that never expires belongs on disk, not on the executors' heap.
         "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -57,8 +57,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One (path, content) row per text file of a file, folder or glob, each file read whole."""
-    files = spark.read.text(path, wholetext=True)
+    """One (path, content) row per text file below a folder or glob, or of one file, each read whole."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 

@@ -148,22 +148,12 @@ def ad_blacklist_stored_counts(
 # ---------------------------------------------------------------------------------------------
 
 
-def _daily_counts_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    prior = table.read_initial(spark).select(*AREA_KEYS, "count")
-    totals = batch.join(prior, AREA_KEYS, "left").select(
-        *AREA_KEYS, (F.coalesce("count", F.lit(0)) + F.col("running")).alias("count")
-    )
-    table.write_batch(totals, batch_id)
-    table.maybe_snapshot(spark, batch_id)
-
-
 def start_ad_daily_counts(clicks: DataFrame, work_dir: str, prior_counts: DataFrame, trigger: dict | None = None):
     """Start the daily totals job; returns (query, table).
 
-    Spark's state store keeps the running count of every (day, area, city, ad) key seen in the
-    stream; each micro-batch emits only the keys it changed (update mode), and the handler
-    stores their absolute totals (prior stored count + running count). Absolute values make a
+    The stored counts enter the stream once, as its first rows, so Spark's state store holds the
+    full total of every (day, area, city, ad) key. Each micro-batch touches only the keys of its own
+    clicks and stores their new totals; it never reads the stored table. Absolute values make a
     replayed batch rewrite the same rows instead of adding twice. No watermark: a record counts
     however late it arrives, and the state is bounded by the number of keys per day.
     """
@@ -171,11 +161,12 @@ def start_ad_daily_counts(clicks: DataFrame, work_dir: str, prior_counts: DataFr
     spark = clicks.sparkSession
     if not table.is_initialized(spark):
         table.initialize(prior_counts.select(*AREA_KEYS, "count"))
-    running = clicks.groupBy("dt", "area", "city", F.col("ad_id").cast("string").alias("adid")).agg(
-        F.count(F.lit(1)).alias("running")
-    )
-    query = _start(running, work_dir, partial(_daily_counts_batch, table), output_mode="update", trigger=trigger)
-    return query, table
+    ad = F.col("ad_id").cast("string").alias("adid")
+    rows = clicks.select("dt", "area", "city", ad, F.lit(1).cast("bigint").alias("count"))
+    rows = rows.union(table_stream(spark, table.initial_path, AREA_SCHEMA))
+    totals = rows.groupBy(*AREA_KEYS).agg(F.sum("count").alias("count"))
+    handler = _upsert_handler(table, [*AREA_KEYS, "count"])
+    return _start(totals, work_dir, handler, output_mode="update", trigger=trigger), table
 
 
 def ad_daily_counts(

@@ -59,8 +59,11 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of text lines (column ``value``) from files arriving under ``path``."""
-    reader = spark.readStream
+    """A stream of text lines (column ``value``) from files arriving under ``path``.
+
+    Lines end in ``\\n`` only; a carriage return before it stays part of the line.
+    """
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(path)

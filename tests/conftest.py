@@ -18,6 +18,7 @@ from adpulse.session import build_session
 TABLES = [
     "user_visit_action",
     "ad_click_messages",
+    "ad_click_batches",
     "agent_log",
     "text_files",
     "people",
