@@ -29,10 +29,11 @@ COMPONENTS, SCALE = 4, 256
 #: Residuals are at most this part of the largest eigenvalue.
 RESIDUAL = 1e-14
 #: Steps of MINRES for a correction, columns sought beside the wanted ones, and columns of the subspace.
-STEPS, BESIDE, SUBSPACE = 8, 2, 48
+STEPS, BESIDE, SUBSPACE = 3, 12, 96
 #: Rounds after which a residual that rounding keeps above ``RESIDUAL`` is accepted as it is.
 ROUNDS = 60
-BLOCK_ROWS = 8192
+#: Vectors of a block, and bytes of blocks that one task reads in a pass.
+BLOCK_ROWS, TASK_BYTES = 8192, 32_000_000
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -207,6 +208,7 @@ def whitened_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     rows = rows.where(F.size("vector") == dims).select("id", F.transform("vector", lambda c: F.floor(c * SCALE)).alias("x"))
     blocks = settled(rows.select("x").distinct().mapInArrow(_packed(dims), "n long, sums array<long>, block binary"))
     n = blocks.agg(F.sum("n")).first()[0]
+    blocks = blocks.coalesce(math.ceil(n * dims * 8 / TASK_BYTES))
     at = blocks.select(F.posexplode("sums").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
     sums = np.array([r.value for r in at.orderBy("at").collect()])
     mean = sums / n
