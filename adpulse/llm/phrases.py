@@ -37,6 +37,8 @@ TIER = 16
 CHUNK_WORDS, SLICE = 1_000_000, 4_000_000
 #: A filter has 2 ** bits places, 16 MB at most.
 FEWEST_BITS, MOST_BITS = 15, 27
+#: Words of the texts, and rows of a settled table, that one task reads.
+TASK_WORDS, TASK_ROWS = 2_000_000, 100_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: A-Z become small letters, and whatever ends a piece becomes a full stop.
@@ -84,6 +86,12 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows(chunks)
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once, and read in no more tasks than its rows need."""
+    df = settled(df)
+    return df.coalesce(df.count() // TASK_ROWS + 1)
+
+
 def _positions(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64)
 
@@ -190,11 +198,10 @@ def _second_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("rests", pa.array(parts, pa.list_(pa.int64())))
 
 
-def _phrases(chunks: DataFrame, frequent: Broadcast, opened: DataFrame, min_uses: int) -> DataFrame:
+def _phrases(texts: DataFrame, frequent: Broadcast, opened: DataFrame, min_uses: int) -> DataFrame:
     """All frequent phrases that begin with the opened words: lang, n, codes, counts of their first parts, key, rests."""
-    texts = chunks.select("codes", "places")
     level = opened.select("lang", "n", F.array("code").alias("codes"), F.array("uses").alias("counts"), F.col("code").alias("key"))
-    level, every = settled(level), None
+    level, every = _kept(level), None
     for length in range(2, LONGEST + 1):
         known = _filter(level.select("key"))
         counted = texts.mapInArrow(_grown(length, frequent, known), "key long, prefix long, last long, uses long")
@@ -202,22 +209,22 @@ def _phrases(chunks: DataFrame, frequent: Broadcast, opened: DataFrame, min_uses
         counted = counted.where(F.col("uses") >= min_uses)
         level = counted.join(sent(level.withColumnRenamed("key", "prefix")), "prefix")
         codes, counts = F.array_append("codes", F.col("last")), F.array_append("counts", F.col("uses"))
-        level = settled(level.select("lang", "n", codes.alias("codes"), counts.alias("counts"), "key"))
+        level = _kept(level.select("lang", "n", codes.alias("codes"), counts.alias("counts"), "key"))
         every = level if every is None else every.union(level)
     schema = "lang string, n long, codes array<long>, counts array<long>, key long, rests array<long>"
-    return settled(every.mapInArrow(_second_parts, schema))
+    return _kept(every.mapInArrow(_second_parts, schema))
 
 
-def _scored(chunks: DataFrame, words: DataFrame, frequent: Broadcast, phrases: DataFrame) -> DataFrame:
+def _scored(texts: DataFrame, words: DataFrame, frequent: Broadcast, phrases: DataFrame) -> DataFrame:
     """The lowest score of every phrase that no longer one covers: lang, codes, a, l, r, n, score."""
     short = phrases.where(F.size("codes") < LONGEST).select("key")
     rests = phrases.where(F.size("rests") > 1).select(F.explode(F.slice("rests", 1, F.size("rests") - 1)).alias("key"))
-    wanted = _filter(settled(short.union(rests).distinct()))
-    seen = chunks.select("codes", "places").mapInArrow(
+    wanted = _filter(_kept(short.union(rests).distinct()))
+    seen = texts.mapInArrow(
         _neighbours(frequent, wanted), "key long, uses long, before long, before2 long, after long, after2 long"
     )
     low, high = [F.min(c).alias(c) for c in ("before", "after")], [F.max(c).alias(c) for c in ("before2", "after2")]
-    seen = settled(seen.groupBy("key").agg(F.sum("uses").alias("uses"), *low, *high))
+    seen = _kept(seen.groupBy("key").agg(F.sum("uses").alias("uses"), *low, *high))
 
     # The same word at every use makes a longer phrase with as many uses.
     def always(side: str) -> Column:
@@ -247,10 +254,11 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     read = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").cast("binary").alias("text"))
     chunks = written(read.where("text is not null").mapInArrow(_read, _CHUNKS))
-    total = chunks.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda s, x: s + x) - F.get("uses", F.lit(0))).alias("n"))
+    total = _kept(chunks.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda s, x: s + x) - F.get("uses", F.lit(0))).alias("n")))
+    texts = chunks.select("codes", "places").coalesce((total.agg(F.sum("n")).first()[0] or 0) // TASK_WORDS + 1)
     words = chunks.select("lang", F.inline(F.arrays_zip("words", "codes", "uses"))).where("codes != 0")
     words = words.groupBy("lang", F.col("codes").alias("code"), F.col("words").alias("word")).agg(F.sum("uses").alias("uses"))
-    words = settled(words.where(F.col("uses") >= min_uses).join(total, "lang"))
+    words = _kept(words.where(F.col("uses") >= min_uses).join(sent(total), "lang"))
     frequent = _filter(words.select("code"))
 
     found = docs.sparkSession.createDataFrame([], "lang string, codes array<long>, a long, l long, r long, n long, score long")
@@ -259,14 +267,14 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         in_order = Window.partitionBy("lang").orderBy(F.desc("score"))
         last = found.withColumn("at", F.row_number().over(in_order)).where(F.col("at") == best).select("lang", F.col("score").alias("least"))
         bound = F.expr("1000 * cast(n as decimal(18)) div uses")
-        closed = settled(closed.join(last, "lang", "left").where(F.col("least").isNull() | (bound >= F.col("least"))).drop("least"))
+        closed = _kept(closed.join(last, "lang", "left").where(F.col("least").isNull() | (bound >= F.col("least"))).drop("least"))
         rarest = closed.agg(F.min("uses")).first()[0]
         if rarest is None:
             break
         uses = max(uses, rarest) * TIER
         opened = closed.where(F.col("uses") < uses)
-        phrases = _phrases(chunks, frequent, opened, min_uses)
-        found = settled(found.union(_scored(chunks, words, frequent, phrases)))
+        phrases = _phrases(texts, frequent, opened, min_uses)
+        found = _kept(found.union(_scored(texts, words, frequent, phrases)))
         closed = closed.where(F.col("uses") >= uses)
 
     # What scores below the last wanted phrase needs no words.
