@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.operators.ingest import VALID_CLICKS_CTE, parse_ad_clicks
+from adpulse.operators.ingest import VALID_CLICKS_CTE, parse_ad_clicks, parse_click_records
 from adpulse.sources import tables
 
 BAN_THRESHOLD = 30
@@ -66,6 +66,48 @@ def ad_blacklist_stored_counts_by_batch(spark: SparkSession, tables_dir: str, th
     return stored_counts(batched_clicks(spark, tables_dir), black_list, stored, threshold)
 
 
+def ad_billable_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and ad, records received, repeats, clicks of banned users, and clicks that can be billed.
+
+    Records with the same bytes are one click, and each further one is a repeat. Clicks of a user who
+    ends up on the blacklist are banned, also those before the ban.
+    """
+    records = tables.read_table(spark, tables_dir, tables.AD_CLICK_MESSAGES)
+    # Equal values are decoded once, as the first record that holds them.
+    first = F.min(F.struct(*RECORD, "timestamp")).alias("first")
+    copies = records.groupBy("value").agg(first, F.count(F.lit(1)).alias("received")).select("first.*", "value", "received")
+    user = F.col("user_id").cast("string").alias("userid")
+    clicks = parse_click_records(copies).valid.join(copies.select(*RECORD, "received"), RECORD).select("dt", "ad_id", user, "received")
+    # One row per user, day and ad reaches the join, however often a bot clicks.
+    clicks = clicks.groupBy("dt", "ad_id", "userid").agg(F.sum("received").alias("received"), F.count(F.lit(1)).alias("clicks"))
+    counted = parse_ad_clicks(spark, tables_dir).select(F.lit(0).alias("batch_id"), "dt", user, F.col("ad_id").cast("string").alias("adid"))
+    black_list, stored = (tables.read_table(spark, tables_dir, t) for t in (tables.BLACK_LIST, tables.USER_AD_COUNT))
+    listed = listed_users(counted, black_list, stored).select("userid", F.lit(True).alias("listed"))
+    banned = F.when(F.col("listed"), F.col("clicks")).otherwise(0)
+    return clicks.join(listed, "userid", "left").groupBy("dt", "ad_id").agg(
+        F.sum("received").alias("received"),
+        F.sum(F.col("received") - F.col("clicks")).alias("repeats"),
+        F.sum(banned).alias("banned"),
+        F.sum(F.col("clicks") - banned).alias("billable"),
+    )
+
+
+AD_BILLABLE_CLICKS_SQL = f"""WITH {VALID_CLICKS_CTE},
+counts AS (
+    SELECT dt, CAST(user_id AS VARCHAR) AS userid, ad_id, count(*) AS received, count(DISTINCT value) AS n
+    FROM clicks JOIN ad_click_messages USING (topic, "partition", "offset") GROUP BY ALL
+),
+banned AS (
+    SELECT userid FROM black_list
+    UNION SELECT c.userid FROM counts c LEFT JOIN user_ad_count s
+        ON s.dt = c.dt AND s.userid = c.userid AND s.adid = CAST(c.ad_id AS VARCHAR)
+    WHERE received + coalesce(s."count", 0) >= 30
+)
+SELECT dt, ad_id, CAST(sum(received) AS BIGINT) AS received, CAST(sum(received - n) AS BIGINT) AS repeats,
+       CAST(sum(CASE WHEN userid IN (SELECT userid FROM banned) THEN n ELSE 0 END) AS BIGINT) AS banned,
+       CAST(sum(CASE WHEN userid IN (SELECT userid FROM banned) THEN 0 ELSE n END) AS BIGINT) AS billable
+FROM counts GROUP BY dt, ad_id"""
+
 #: Each batch's counts, running sums and bans, in the same closed form.
 STORED_COUNTS_BY_BATCH_SQL = f"""WITH {VALID_CLICKS_CTE},
 counted AS (

@@ -19,6 +19,7 @@ from tests.conftest import assert_same, rows_of
     ("job", "sql"),
     [
         (blacklist.ad_blacklist_stored_counts_by_batch, blacklist.STORED_COUNTS_BY_BATCH_SQL),
+        (blacklist.ad_billable_clicks, blacklist.AD_BILLABLE_CLICKS_SQL),
         (profiles.user_category_profile, profiles.USER_CATEGORY_PROFILE_SQL),
         (orders.unpaid_orders, orders.UNPAID_ORDERS_SQL),
         (products.area_top_products, products.AREA_TOP_PRODUCTS_SQL),
