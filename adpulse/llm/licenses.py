@@ -76,47 +76,41 @@ def _weights(notices: list[frozenset[str]]) -> tuple[dict[str, float], float]:
     return {t: math.log((len(notices) + 1) / n) for t, n in seen.items()}, math.log(len(notices) + 1)
 
 
-def _telling(notice: frozenset[str], idf: dict[str, float], cosine: float) -> set[str]:
-    """Terms of which a text needs at least one to reach the cosine; the others are too light."""
-    squares = sum(idf[t] ** 2 for t in notice)
-    light, total = set(), 0.0
-    for t in sorted(notice, key=lambda t: (idf[t], t)):
-        total += idf[t] ** 2
-        if total >= cosine**2 * squares * (1 - 1e-9):
-            break
-        light.add(t)
-    return set(notice) - light
-
-
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.split(F.lower(text), "[^a-z0-9]+"))
-
-
 def own_licence(text: Column, cosine: float = COSINE) -> Column:
-    """(cosine, licence) of the best notice in any line of a text or in all of it, or null."""
+    """(cosine, licence) of the best notice in any line of a text or in all of it, or null.
+
+    The cosine with any notice is at most the length of a line's notice terms over that of the
+    whole line. Ordinary lines have few such terms, which weigh little, and are not scored.
+    """
     notices = [(name, _terms(n)) for name, own in NOTICES.items() for n in own]
     idf, other = _weights([n for _, n in notices])
-    telling = F.array(*[F.lit(t) for t in sorted(set().union(*(_telling(n, idf, cosine) for _, n in notices)))])
-    weight = F.create_map(*[F.lit(x) for t, w in sorted(idf.items()) for x in (t, w)])
+    strings = lambda terms: F.array(*[F.lit(t) for t in sorted(terms)])
+    weight = F.create_map(*[F.lit(x) for t, w in sorted(idf.items()) for x in (t, w * w)])
+
+    def squares(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda total, t: total + weight[t])
+
+    def measured(line: Column) -> Column:
+        words = F.array_distinct(F.split(line, "[^a-z0-9]+"))
+        return F.struct((F.size(words) - F.array_contains(words, "").cast("int")).alias("n"), F.array_intersect(words, strings(idf)).alias("terms"))
 
-    def squares(words: Column, default: float) -> Column:
-        square = lambda total, w: total + F.when(w == "", 0.0).otherwise(F.pow(F.coalesce(weight[w], F.lit(default)), 2))
-        return F.aggregate(words, F.lit(0.0), square)
+    def weighed(line: Column) -> Column:
+        own = squares(line["terms"])
+        return F.struct(line["terms"].alias("terms"), own.alias("own"), (own + (line["n"] - F.size(line["terms"])) * other**2).alias("all"))
 
-    def best(words: Column) -> Column:
-        size = F.sqrt(squares(words, other))
+    def best(line: Column) -> Column:
         scores = []
         for name, terms in notices:
-            shared = F.array_intersect(words, F.array(*[F.lit(t) for t in sorted(terms)]))
             length = math.sqrt(sum(idf[t] ** 2 for t in terms))
-            scores.append(F.struct((squares(shared, 0.0) / size / length).alias("cosine"), F.lit(name).alias("licence")))
+            shared = squares(F.array_intersect(line["terms"], strings(terms)))
+            scores.append(F.struct((shared / F.sqrt(line["all"]) / length).alias("cosine"), F.lit(name).alias("licence")))
         return F.array_max(F.array(*scores))
 
-    lines = F.transform(F.array_append(F.split(text, "\r?\n"), text), _words)
-    likely = F.filter(lines, lambda words: F.arrays_overlap(words, telling))
-    # Most texts have none of the telling terms and are not cut into lines.
-    found = F.when(F.arrays_overlap(_words(text), telling), F.array_max(F.transform(likely, best)))
-    return F.when(found["cosine"] >= cosine, found)
+    whole = F.lower(text)
+    lines = F.array_distinct(F.array_append(F.split(whole, "\r?\n"), whole))
+    known = F.filter(F.transform(lines, measured), lambda line: F.size(line["terms"]) > 0)
+    likely = F.filter(F.transform(known, weighed), lambda line: line["own"] >= (cosine**2 - 1e-9) * line["all"])
+    return F.array_max(F.filter(F.transform(likely, best), lambda found: found["cosine"] >= cosine))
 
 
 def _directory(path: Column) -> Column:
