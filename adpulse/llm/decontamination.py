@@ -188,9 +188,10 @@ def _leaks(shared, score: float, least_overlap: float):
 def impacts(items: DataFrame) -> DataFrame:
     """The inverted index of (item_id, text): (item_id, term, impact).
 
-    The impact is the BM25 weight of the term in the item, as a share of the item's total.
+    The impact is the BM25 weight of the term in the item, as a share of the item's total. Words
+    end at combining marks, as they do in the passages.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))
     tokens = items.select("item_id", words.alias("words")).select("item_id", F.size("words").alias("n"), F.explode("words").alias("term"))
     counts = tokens.groupBy("item_id", "n", "term").agg(F.count(F.lit(1)).alias("tf"))
     total = items.agg(F.count(F.lit(1)).alias("items"), F.avg(F.size(words)).alias("mean"))

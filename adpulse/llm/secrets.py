@@ -66,14 +66,16 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", own
     Assignments to secret names, access keys and long hexadecimal strings are always reported.
     Other tokens with known prefixes, and long mixed tokens outside those, are reported only where
     they look live. Null and empty texts have no spans. A null owner or repository is one of its
-    own. Rows with a null id keep their row, without spans; rows that share an id count as one
-    document for the spans, and each has the spans of all.
+    own. Rows that share an id count as one document for the spans, and each has the spans of all;
+    rows with a null id do so only if they share their text.
     """
     repo = F.col(repo_col or id_col).cast("string")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(owner_col).cast("string").alias("owner"), repo.alias("repo"))
+    nameless = F.when(F.col(id_col).isNull(), F.sha2(F.col(text_col).cast("string"), 256))
+    name = [F.col(id_col).alias("id"), F.coalesce(nameless, F.lit("")).alias("nameless")]
+    texts = docs.select(*name, F.col(text_col).cast("string").alias("text"), F.col(owner_col).cast("string").alias("owner"), repo.alias("repo"))
     every = F.concat(*[_found(F.col("text"), kind) for kind in PATTERNS])
-    spans = texts.where("id is not null and text is not null").select("id", "owner", "repo", F.explode(every).alias("span"))
-    spans = settled(spans.select("id", "owner", "repo", "span.*", F.sha2("span.value", 256).alias("hash")))
+    spans = texts.where("text is not null").select("id", "nameless", "owner", "repo", F.explode(every).alias("span"))
+    spans = settled(spans.select("id", "nameless", "owner", "repo", "span.*", F.sha2("span.value", 256).alias("hash")))
 
     # Each step adds up within tasks first, so a value that everyone has never meets in one task.
     places = spans.select("hash", F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repo", F.lit("")).alias("repo")).distinct()
@@ -85,12 +87,13 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", own
     judged = spans.join(spread, "hash").withColumn("copied", F.col("owners") >= COPIED_OWNERS)
     judged = judged.where(F.col("kind").isin(*BASE) | ~F.col("copied"))
     span = F.struct("start", order.alias("order"), "end", "kind", "value", "repos", "owners", "copied")
-    by_doc = judged.groupBy("id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    by_doc = judged.groupBy("id", "nameless").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     fields = ("kind", "start", "end", "value", "repos", "owners", "copied")
     by_doc = by_doc.withColumn("spans", F.transform("spans", lambda s: F.struct(*[s[f].alias(f) for f in fields])))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
     by_doc = by_doc.withColumn("base", base).select(
-        "id",
+        F.col("id").alias("of_id"),
+        F.col("nameless").alias("of_nameless"),
         F.filter(
             "spans",
             lambda s: s["kind"].isin(*BASE)
@@ -98,4 +101,5 @@ def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", own
         ).alias("spans"),
     )
     nothing = F.array().cast(by_doc.schema["spans"].dataType)
-    return docs.select(F.col(id_col).alias("id")).join(by_doc, "id", "left").select(F.col("id").alias(id_col), F.coalesce("spans", nothing).alias("spans"))
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("nameless") == F.col("of_nameless"))
+    return docs.select(*name).join(by_doc, same, "left").select(F.col("id").alias(id_col), F.coalesce("spans", nothing).alias("spans"))
