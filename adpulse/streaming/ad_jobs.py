@@ -43,14 +43,19 @@ def _clicks(spark: SparkSession, tables_dir: str, source: str | None, max_files_
 # ---------------------------------------------------------------------------------------------
 
 
+def stored_for_days_of(counts: VersionedTable, fresh: DataFrame, batch_id: int) -> DataFrame:
+    """The stored counts of the days that ``fresh`` has clicks on; a batch has few, however long the history."""
+    days = [row.dt for row in fresh.select("dt").distinct().collect()]
+    return counts.read(fresh.sparkSession, before=batch_id).where(F.col("dt").isin(days))
+
+
 def _blacklist_batch(black: VersionedTable, counts: VersionedTable, threshold: int, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     listed = black.read(spark, before=batch_id).select("userid")
     kept = batch.join(listed, "userid", "left_anti")
-    fresh = kept.groupBy(*USER_AD_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    stored = counts.read(spark, before=batch_id)
+    fresh = kept.groupBy(*USER_AD_KEYS).agg(F.count(F.lit(1)).alias("n")).persist()
     merged = (
-        fresh.join(stored, USER_AD_KEYS, "left")
+        fresh.join(stored_for_days_of(counts, fresh, batch_id), USER_AD_KEYS, "left")
         .select(*USER_AD_KEYS, "n", F.coalesce("count", F.lit(0)).alias("prior"))
         .persist()
     )
@@ -67,6 +72,7 @@ def _blacklist_batch(black: VersionedTable, counts: VersionedTable, threshold: i
         black.write_batch(banned, batch_id)
     finally:
         merged.unpersist()
+        fresh.unpersist()
     counts.maybe_snapshot(spark, batch_id)
     black.maybe_snapshot(spark, batch_id)
 

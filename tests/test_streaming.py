@@ -13,6 +13,7 @@ from adpulse.operators import ingest
 from adpulse.plans import ads, corpus, people, products
 from adpulse.streaming import ad_jobs, word_jobs
 from adpulse.streaming.sources import run_available, topic_stream
+from adpulse.streaming.state import VersionedTable
 from tests.conftest import assert_same, rows_of, sql_rows
 
 CASES = [
@@ -64,6 +65,17 @@ def test_blacklist_is_the_same_over_many_batches(spark, sf001):
     assert rows_of(got) == sql_rows(sf001, ad_jobs.AD_BLACKLIST_SQL)
 
 
+def test_a_blacklist_batch_reads_the_stored_counts_of_its_own_days(spark, tmp_path, capsys):
+    schema = "dt string, userid string, adid string, count bigint"
+    counts = VersionedTable(str(tmp_path), ["dt", "userid", "adid"], ["count"], schema)
+    counts.initialize(spark.createDataFrame([(f"2024-01-{d:02d}", str(u), "1", d) for d in range(1, 29) for u in range(50)], schema))
+    fresh = spark.createDataFrame([("2024-01-05", "3", "1", 2), ("2024-01-06", "9", "1", 1)], "dt string, userid string, adid string, n bigint")
+    stored = ad_jobs.stored_for_days_of(counts, fresh, 0)
+    stored.explain(mode="formatted")
+    assert "PushedFilters: [In(dt, [2024-01-0" in capsys.readouterr().out
+    assert {(r.dt, r["count"]) for r in stored.collect()} == {("2024-01-05", 5), ("2024-01-06", 6)}
+
+
 def test_daily_counts_are_the_same_over_many_batches_and_a_rerun(spark, sf001):
     source = staged_topic(sf001, 5)
     work = tempfile.mkdtemp(prefix="adpulse-work-")
