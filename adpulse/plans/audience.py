@@ -103,7 +103,7 @@ def segmented(interests: DataFrame, k: int = SEGMENTS, seed: int = 1, attempts:
     else:
         vectors = points.withColumn("features", array_to_vector("shares"))
         for attempt in range(attempts):
-            means = KMeans(k=k, seed=seed + attempt, maxIter=300, tol=1e-9, weightCol="users", predictionCol="segment")
+            means = KMeans(k=k, seed=seed + attempt, maxIter=100, tol=1e-4, weightCol="users", predictionCol="segment")
             model = means.fit(vectors)
             if len(model.summary.clusterSizes) == k and min(model.summary.clusterSizes) > 0:
                 break
