@@ -15,7 +15,7 @@ from adpulse.operators.ingest import ACTION_COLUMNS, VALID_ACTIONS_CTE, parse_ac
 from adpulse.operators.ranking import top_k
 from adpulse.session import new_work_dir
 from adpulse.sources import tables
-from adpulse.sources.files import read_status
+from adpulse.sources.files import read_status, write_by_status
 
 METRIC_COLUMNS = [
     "lines",
@@ -68,7 +68,7 @@ def ingest_user_actions(spark: SparkSession, tables_dir: str, out_dir: str | Non
         F.count_if(~valid).alias("rejected_lines"),
         *[F.count_if(valid & (kind == k)).alias(f"{k}_lines") for k in ("click", "order", "pay", "search", "other")],
     )
-    observed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    write_by_status(observed, out_dir)
     return IngestResult(f"{out_dir}/status=valid", f"{out_dir}/status=rejected", obs.get)
 
 

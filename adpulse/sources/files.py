@@ -62,6 +62,20 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
+def write_by_status(labeled: DataFrame, path: str) -> None:
+    """Write labeled records as Parquet with one sub-folder per ``status``, ``valid`` and ``rejected``.
+
+    Each task keeps a file of either status open. By default Spark would sort a task's rows by
+    status first, which takes memory and spills in proportion to them.
+    """
+    conf, writers = labeled.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, "2")
+    try:
+        labeled.write.mode("overwrite").partitionBy("status").parquet(path)
+    finally:
+        conf.set(writers, before)
+
 
 def write_with_quarantine(labeled: DataFrame, path: str) -> DataFrame:
     """Write labeled records (column ``status``) in one pass: valid rows to

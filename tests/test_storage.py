@@ -3,9 +3,10 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from adpulse.operators.ingest import parse_user_actions
-from adpulse.plans import storage
+from adpulse.plans import activity, storage
 from adpulse.sources import files, jdbc
 from adpulse.streaming import ad_jobs
 from tests.conftest import assert_same, rows_of
@@ -84,3 +85,21 @@ def test_database_table_is_read_in_parts(spark):
     read = jdbc.read(spark, db, "numbers", split_by=("number", 10, 90, 4))
     assert read.rdd.getNumPartitions() == 4
     assert sorted(r.number for r in read.collect()) == list(range(100))
+
+
+def test_parsed_records_are_written_without_sorting_them(spark, tmp_path, monkeypatch):
+    """A task that may keep a file of either status open needs no memory for its rows."""
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+
+    def recorded(writer, path, *args, **options):
+        seen.append(int(writer._spark.conf.get(setting)))
+        return parquet(writer, path, *args, **options)
+
+    line = "2026-03-02_1_s_1_2026-03-02 10:00:00_null_-1_-1_null_null_null_null_1"
+    logged = spark.createDataFrame([(line,), ("no action",)], "value string")
+    logged.write.parquet(f"{tmp_path}/user_visit_action.parquet")
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert activity.parse_user_actions_table(spark, str(tmp_path)).count() == 1
+    assert seen and min(seen) >= 2 and spark.conf.get(setting) == before
