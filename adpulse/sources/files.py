@@ -81,7 +81,7 @@ def write_with_quarantine(labeled: DataFrame, path: str) -> DataFrame:
     """Write labeled records (column ``status``) in one pass: valid rows to
     ``<path>/status=valid`` and rejected records, with their reason, to ``<path>/status=rejected``.
     Returns the valid rows as written."""
-    labeled.write.mode("overwrite").partitionBy("status").parquet(path)
+    write_by_status(labeled, path)
     return read_status(labeled, path, "valid")
 
 
