@@ -28,7 +28,7 @@ def start_following(lines: DataFrame, work_dir: str, trigger: dict | None = None
     checkpointed state, so chunks that are shipped again add nothing, however much later.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("status").parquet(f"{work_dir}/log/batch_id={batch_id}")
+        files.write_by_status(batch, f"{work_dir}/log/batch_id={batch_id}")
 
     writer = _once(lines).writeStream.foreachBatch(store).option("checkpointLocation", f"{work_dir}/checkpoint")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
