@@ -58,22 +58,48 @@ def product_recommendations(spark: SparkSession, tables_dir: str, n: int = RECOM
     """Per user, the ``n`` products that shoppers order most often with those of the user's latest order.
 
     Equal orders are paired up once, and candidates are ranked once for all users whose latest
-    orders hold the same products.
+    orders hold the same products. Popular products are ordered with nearly all others, so only
+    products that can be among the best are scored. The partial scores from each product's
+    most frequent partners give a score that the ``n`` best reach at least. A product that reaches
+    it shares, with one of an order's m products, at least an m-th of that many orders.
     """
+    ensure_rdd_checkpoint_dir(spark)
     ordered = valid_actions(spark, tables_dir).where("order_product_ids is not null")
     ordered = ordered.select("user_id", "action_time", "line", F.array_sort(F.array_distinct("order_product_ids")).alias("ids"))
     orders = ordered.groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
     pairs = orders.select(F.explode("ids").alias("has"), "ids", "n").select("has", F.explode("ids").alias("product_id"), "n")
-    pairs = pairs.where("has != product_id").groupBy("has", "product_id").agg(F.sum("n").alias("orders"))
+    pairs = pairs.where("has != product_id").groupBy("has", "product_id").agg(F.sum("n").alias("orders")).checkpoint()
 
-    latest = ordered.groupBy("user_id").agg(F.max(F.struct("action_time", "line", "ids"))["ids"].alias("ids"))
+    latest = ordered.groupBy("user_id").agg(F.max(F.struct("action_time", "line", "ids"))["ids"].alias("ids")).checkpoint()
     wanted = latest.select("ids").distinct().select("ids", F.explode("ids").alias("has"))
-    scored = wanted.join(pairs, "has").where(~F.array_contains("ids", F.col("product_id")))
-    scored = scored.groupBy("ids", "product_id").agg(F.sum("orders").alias("score"))
+    scored = _scores(pairs, _candidates(wanted, pairs, n))
     best = top_n_per_group(scored, ["ids"], [F.desc("score"), F.asc("product_id")], n, "rn")
     return latest.join(best, "ids").select("user_id", "product_id", "score", "rn")
 
 
+def _candidates(wanted: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """(ids, product_id) for all products that can be among the ``n`` best of an order, and few others."""
+    outside = ~F.array_contains("ids", F.col("product_id"))
+    frequent = top_n_per_group(pairs, ["has"], [F.desc("orders"), F.asc("product_id")], 2 * n, "place").drop("place")
+    known = wanted.join(frequent, "has").where(outside).groupBy("ids", "product_id").agg(F.sum("orders").alias("score"))
+    known = top_n_per_group(known, ["ids"], [F.desc("score"), F.asc("product_id")], n, "place")
+    reached = known.where(F.col("place") == n).select("ids", F.col("score").alias("reached"))
+
+    # Numbers of orders fall into classes, so that a join meets only pairs that are frequent enough.
+    level = lambda orders: F.floor(4 * F.log2(orders)).cast("int")
+    most = pairs.groupBy("has").agg(level(F.max("orders")).alias("most"))
+    least = level(F.greatest(F.lit(1), F.ceil(F.coalesce("reached", F.lit(1)) / F.size("ids"))))
+    sought = wanted.join(reached, "ids", "left").join(most, "has").withColumn("least", least).where("least <= most")
+    sought = sought.select("ids", "has", F.explode(F.sequence("least", "most")).alias("level"))
+    return sought.join(pairs.withColumn("level", level(F.col("orders"))), ["has", "level"]).where(outside).select("ids", "product_id").distinct()
+
+
+def _scores(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(ids, product_id, score): the orders that hold a candidate and a product of ``ids``, added up over these."""
+    asked = candidates.select("ids", "product_id", F.explode("ids").alias("has"))
+    return asked.join(pairs, ["has", "product_id"]).groupBy("ids", "product_id").agg(F.sum("orders").alias("score"))
+
+
 def interests(actions: DataFrame) -> DataFrame:
     """(user_id, shares): the share of each user's category clicks in every category, by ascending id.
 

@@ -1,4 +1,6 @@
 import datetime
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -59,3 +61,29 @@ def test_few_different_interests_are_a_segment_each(spark):
     found = {r.user_id: r.segment for r in audience.segmented(users).collect()}
     assert found[1] == found[3] != found[2] and set(found.values()) == {0, 1}
     assert audience.segmented(users.limit(0)).count() == 0
+
+
+def test_only_products_that_can_be_recommended_are_scored(spark, tmp_path):
+    """Two popular products with 300 partners each; made-up orders, compared with scoring every partner."""
+    rng, baskets = random.Random(5), []
+    for p in range(10, 310):
+        baskets += [(1, p)] * (1 + 3000 // p) + [(2, p)] * (1 + rng.randrange(20))
+    baskets += [(1, 2), (1,), (2, 1), (7, 8)]
+    line = "2026-03-02_{}_s_1_2026-03-02 10:00:00_null_-1_-1_1_{}_null_null_1"
+    rows = [(line.format(u, ",".join(map(str, b))),) for u, b in enumerate(baskets)]
+    spark.createDataFrame(rows, "value string").write.parquet(f"{tmp_path}/user_visit_action.parquet")
+
+    together = Counter((a, b) for basket in baskets for a in basket for b in basket if a != b)
+    expected = set()
+    for user, basket in enumerate(baskets):
+        scores = Counter()
+        for (has, product), orders in together.items():
+            if has in basket and product not in basket:
+                scores[product] += orders
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:10]
+        expected |= {(user, product, score, rn) for rn, (product, score) in enumerate(best, 1)}
+    assert {tuple(r) for r in audience.product_recommendations(spark, str(tmp_path)).collect()} == expected
+
+    pairs = spark.createDataFrame([(a, b, n) for (a, b), n in together.items()], "has long, product_id long, orders long")
+    wanted = spark.createDataFrame([([1, 2], 1), ([1, 2], 2)], "ids array<long>, has long")
+    assert 10 <= audience._candidates(wanted, pairs, 10).count() < 60
