@@ -94,6 +94,19 @@ def test_phrases_equal_plain_counts(spark, best, min_uses):
     assert found == counted_phrases(rows, best, min_uses)
 
 
+def test_few_words_are_searched_in_one_tier(spark, monkeypatch):
+    """First words from rare to frequent are grown together in small texts, and tier by tier in large ones, with equal results."""
+    rng, tiers, grow = random.Random(6), [], phrases._phrases
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) ** 2 for i in range(40)], k=30)) for _ in range(150)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    monkeypatch.setattr(phrases, "_phrases", lambda *args: tiers.append(args) or grow(*args))
+    at_once = phrases.collocations(docs, min_uses=2).collect()
+    assert len(tiers) == 1
+    monkeypatch.setattr(phrases, "FEW_WORDS", 0)
+    assert phrases.collocations(docs, min_uses=2).collect() == at_once and len(tiers) > 2
+
+
 def test_phrases_of_nothing(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert phrases.collocations(docs).collect() == []
